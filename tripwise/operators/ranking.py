@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tripwise.functions.periods import Period
 from tripwise.operators.counts import ROUTE, route_counts
 
-ROUTE_ORDER = [F.col("trips").desc(), F.col("start_station_id").asc(),
-               F.col("end_station_id").asc()]
+def route_order() -> list:
+    """The total order of routes: trips descending, then both ids ascending."""
+    return [F.col("trips").desc(), F.col("start_station_id").asc(), F.col("end_station_id").asc()]
 
 
 def top_stations(histogram: DataFrame, station_col: str, k: int | None = 10) -> DataFrame:
@@ -31,8 +32,8 @@ def top_stations(histogram: DataFrame, station_col: str, k: int | None = 10) ->
 
 def top_routes(counts: DataFrame, k: int = 10) -> DataFrame:
     """The k most used routes of a route-count table: ``rank, start, end, trips``."""
-    top = counts.orderBy(*ROUTE_ORDER).limit(k)
-    w = Window.orderBy(*ROUTE_ORDER)
+    top = counts.orderBy(*route_order()).limit(k)
+    w = Window.orderBy(*route_order())
     return top.withColumn("rank", F.row_number().over(w).cast("int")) \
         .select("rank", *ROUTE, "trips")
 

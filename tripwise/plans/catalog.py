@@ -436,13 +436,13 @@ def stations_missing_saved_lists(spark: SparkSession, tables_dir: str) -> DataFr
 
 def user_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = ranking.top_per_group(user_route_counts(spark, tables_dir), ["user_id"],
-                                ranking.ROUTE_ORDER, 3)
+                                ranking.route_order(), 3)
     return top.select("user_id", "rank", *ROUTE, "trips")
 
 
 def monthly_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = counts.monthly_route_counts(in_period(_route_trips(spark, tables_dir), YEAR))
-    top = ranking.top_per_group(monthly, ["month"], ranking.ROUTE_ORDER, TOP_K)
+    top = ranking.top_per_group(monthly, ["month"], ranking.route_order(), TOP_K)
     return top.select("month", "rank", *ROUTE, "trips")
 
 

@@ -1,8 +1,9 @@
 """DuckDB SQL stating what each report returns, one ``<report>.sql`` file per report.
 
 The SQL runs over views named like the tables (``trip_feed``, ``trip_csv``,
-``dock_events``, ``route_requests``, ``docks``). Files may start with shared
-definitions from ``_common.sql`` by writing ``-- include: common`` on their first line.
+``dock_events``, ``route_requests``, ``docks``). A file may use the shared common
+table expressions of ``_common.sql`` (current trips, checked CSV lines, parsed
+requests, ...) by writing ``WITH /*common*/`` where they belong.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ def reference_sql() -> dict[str, str]:
         if not name.endswith(".sql") or name.startswith("_"):
             continue
         text = entry.read_text(encoding="utf-8")
-        if text.startswith("-- include: common"):
-            text = common + "\n" + text
+        text = text.replace("/*common*/", common)
         out[name[:-4]] = text
     return out

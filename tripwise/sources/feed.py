@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tripwise.schemas import TRIP_FEED_COLUMNS
 
-VERSION_ORDER = [
-    F.col("recorded_at").desc_nulls_last(),
-    F.col("stop_time").desc_nulls_last(),
-    F.col("end_station_id").desc_nulls_last(),
-]
+def version_order() -> list:
+    """Latest delivery first: recorded_at, then stop_time, then end_station_id."""
+    return [F.col("recorded_at").desc_nulls_last(), F.col("stop_time").desc_nulls_last(),
+            F.col("end_station_id").desc_nulls_last()]
 
 
 def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +35,7 @@ def current_trips(deliveries: DataFrame) -> DataFrame:
     """
     rest = [F.col(c).desc_nulls_last() for c in deliveries.columns
             if c not in ("trip_id", "recorded_at", "stop_time", "end_station_id")]
-    w = Window.partitionBy("trip_id").orderBy(*VERSION_ORDER, *rest)
+    w = Window.partitionBy("trip_id").orderBy(*version_order(), *rest)
     return deliveries.withColumn("_version", F.row_number().over(w)) \
         .where(F.col("_version") == 1).drop("_version")
 
