@@ -23,12 +23,14 @@ EVENT_COLUMNS = ["event_id", "board_id", "station_id", "kind", "ts", "user_id"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; redeliveries differ only in ``received_at``.
+    """Each event once: redeliveries are equal in everything but ``received_at``.
 
-    A partial aggregate runs before the shuffle, so even an event delivered very many
-    times reaches the shuffle at most once per task.
+    Copies are recognised by their whole content, not by ``event_id`` alone, so two
+    different events that happen to share an id are both kept. A partial aggregate
+    runs before the shuffle, so even an event delivered very many times reaches the
+    shuffle at most once per task.
     """
-    return events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    return events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
 
 
 def with_bucket(events: DataFrame, bucket_hours: int) -> DataFrame:
@@ -36,6 +38,15 @@ def with_bucket(events: DataFrame, bucket_hours: int) -> DataFrame:
     return events.withColumn("bucket", F.floor(hours / F.lit(bucket_hours)).cast("bigint"))
 
 
+# Events of a board in time order; the further columns only settle ties between
+# different events sharing a time stamp and an id.
+EVENT_ORDER = ["ts", "event_id", "kind", "station_id", "user_id"]
+
+
+def _order_struct() -> F.Column:
+    return F.struct(*[F.col(c) for c in EVENT_ORDER])
+
+
 def _event_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in ("ts", "event_id", "kind", "station_id", "user_id")])
 
@@ -53,14 +64,14 @@ def previous_events(events: DataFrame, context: DataFrame | None = None,
         ctx = with_bucket(context.select(*EVENT_COLUMNS), bucket_hours) \
             .withColumn("_ctx", F.lit(True))
         ev = ev.unionByName(ctx)
-    order = F.struct("ts", "event_id")
+    order = _order_struct()
     tails = ev.groupBy("board_id", "bucket").agg(F.max_by(_event_struct(), order).alias("tail"))
     by_board = Window.partitionBy("board_id").orderBy("bucket")
     carried = tails.withColumn("bucket", F.lead("bucket").over(by_board)) \
         .where(F.col("bucket").isNotNull()) \
         .select("board_id", "bucket", "tail.*", F.lit(None).cast("boolean").alias("_ctx"))
     rows = ev.unionByName(carried.select(*ev.columns))
-    in_bucket = Window.partitionBy("board_id", "bucket").orderBy("ts", "event_id")
+    in_bucket = Window.partitionBy("board_id", "bucket").orderBy(*EVENT_ORDER)
     with_prev = rows.withColumn("prev", F.lag(_event_struct()).over(in_bucket))
     # Carried rows (null _ctx) and context rows (true) are predecessors only.
     return with_prev.where(~F.coalesce(F.col("_ctx"), F.lit(True))).drop("_ctx", "bucket")
@@ -82,5 +93,5 @@ def pair_dock_events(events: DataFrame, context: DataFrame | None = None,
 def last_event_per_board(events: DataFrame) -> DataFrame:
     """The latest event of each board (by ts, event_id), as event rows."""
     last = events.groupBy("board_id").agg(
-        F.max_by(_event_struct(), F.struct("ts", "event_id")).alias("e"))
+        F.max_by(_event_struct(), _order_struct()).alias("e"))
     return last.select("board_id", "e.*").select(*EVENT_COLUMNS)

@@ -30,11 +30,14 @@ def current_trips(deliveries: DataFrame) -> DataFrame:
     ``WindowGroupLimit`` before the shuffle on ``trip_id`` and a final one after it:
     however many copies one trip has, each map task ships at most one of them.
     Column pruning reaches the scan, so callers select only what they need.
-    The remaining columns break any further tie, which keeps the choice independent
-    of how deliveries are batched or ordered.
+    The remaining columns, in table order and nulls lowest, break any further tie, so
+    the choice does not depend on how deliveries are batched or ordered, and a row
+    with a value beats an otherwise equal row where it is missing.
     """
-    rest = [F.col(c).desc_nulls_last() for c in deliveries.columns
-            if c not in ("trip_id", "recorded_at", "stop_time", "end_station_id")]
+    keys = ("trip_id", "recorded_at", "stop_time", "end_station_id")
+    ordered = [c for c in TRIP_FEED_COLUMNS if c in deliveries.columns]
+    ordered += [c for c in deliveries.columns if c not in ordered]
+    rest = [F.col(c).desc_nulls_last() for c in ordered if c not in keys]
     w = Window.partitionBy("trip_id").orderBy(*version_order(), *rest)
     return deliveries.withColumn("_version", F.row_number().over(w)) \
         .where(F.col("_version") == 1).drop("_version")

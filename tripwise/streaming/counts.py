@@ -70,7 +70,7 @@ def stream_returns_by_station_day(spark: SparkSession, source_dir: str, table_pa
     """Distinct returns per dock and calendar day of the event.
 
     Redelivered events are dropped by ``dropDuplicatesWithinWatermark`` on
-    ``event_id``; the event-time watermark allows events up to 10 days late, and a
+    ``event_id`` within each dock and day (an id counts once there); the event-time watermark allows events up to 10 days late, and a
     late event counts in the day it happened.
     """
     events = dock_event_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -78,7 +78,8 @@ def stream_returns_by_station_day(spark: SparkSession, source_dir: str, table_pa
     # the wall-clock value.
     returns = events.where(F.col("kind") == "return") \
         .withColumn("event_time", F.col("ts").cast("timestamp")) \
-        .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    counts = returns.groupBy("station_id", F.to_date("ts").alias("day")) \
-        .agg(F.count(F.lit(1)).alias("returns"))
+        .withColumn("day", F.to_date("ts")) \
+        .withWatermark("event_time", LATENESS) \
+        .dropDuplicatesWithinWatermark(["event_id", "station_id", "day"])
+    counts = returns.groupBy("station_id", "day").agg(F.count(F.lit(1)).alias("returns"))
     _run_complete(counts, table_path, checkpoint)

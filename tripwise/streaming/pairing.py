@@ -5,8 +5,8 @@ return can only be paired once no earlier event of its board can still arrive, t
 is once its time stamp is below the horizon ``max(ts seen) - lateness``. Each
 micro-batch therefore:
 
-1. drops copies of events already pending and events below the horizon (copies of
-   finished events, or events later than allowed);
+1. drops events below the horizon (copies of finished events, or events later than
+   allowed) and copies of events already pending;
 2. adds the rest to the pending events and moves the horizon forward;
 3. pairs the pending events below the new horizon, using the last finished event of
    each board as context, and appends those trips;
@@ -92,7 +92,6 @@ def _pair_batch(out_path: str, state_path: str, lateness: dt.timedelta):
         batch_max = new.agg(F.max("ts")).first()[0]
         if horizon is not None:
             new = new.where(F.col("ts") >= F.lit(horizon))
-        new = new.join(pending.select("event_id"), "event_id", "left_anti")
         if batch_max is not None and (max_ts is None or batch_max > max_ts):
             max_ts = batch_max
         if max_ts is not None:
@@ -101,7 +100,8 @@ def _pair_batch(out_path: str, state_path: str, lateness: dt.timedelta):
         if horizon is None:
             # No event seen yet: nothing can be finished.
             horizon = dt.datetime.min
-        _advance(spark, pending.unionByName(new), tails, horizon, max_ts, batch_id,
+        _advance(spark, pending.unionByName(new).dropDuplicates(EVENT_COLUMNS), tails,
+                 horizon, max_ts, batch_id,
                  out_path, state_path, closed=False)
     return run
 
