@@ -3,6 +3,10 @@
 Commas outside double quotes separate fields; enclosing quotes are removed and a
 doubled quote inside a quoted field becomes one; every field is trimmed of white
 space (a final carriage return included). A line of only white space has no fields.
+
+The split is one linear regex pass: each match is a comma followed by one field, the
+line being prefixed with a comma so that no match is empty. Fields are cleaned with
+plain string functions, so that reports which need a few fields clean only those.
 """
 
 from __future__ import annotations
@@ -10,26 +14,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma separates fields when an even number of quotes follows it on the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-EDGE_SPACE = r"^\s+|\s+$"
+# White space as Java's \s: space, tab, line feed, vertical tab, form feed, return.
+SPACE_CHARS = " \t\n\x0b\x0c\r"
+# A comma, then a quoted field (white space around it allowed) ending at the next
+# comma or the line's end, or else everything up to the next comma.
+FIELD = r'\G,(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
 BLANK_LINE = r"^\s*$"
 
 
 def trim_space(col: Column) -> Column:
-    """Trim all white space (tabs and carriage returns too), unlike ``F.trim``."""
-    return F.regexp_replace(col, EDGE_SPACE, "")
+    """Trim all white space (tabs and carriage returns too), unlike plain ``F.trim``."""
+    return F.trim(col, F.lit(SPACE_CHARS))
 
 
 def unquote(col: Column) -> Column:
     """Remove enclosing double quotes and undo doubled quotes inside them."""
-    inner = F.regexp_replace(F.regexp_extract(col, r'^"([\s\S]*)"$', 1), '""', '"')
-    return F.when(col.rlike(r'^"[\s\S]*"$'), inner).otherwise(col)
+    quoted = col.startswith('"') & col.endswith('"') & (F.length(col) >= 2)
+    inner = F.replace(F.substring(col, F.lit(2), F.length(col) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(col)
+
+
+def clean_field(raw: Column) -> Column:
+    return trim_space(unquote(trim_space(raw)))
+
+
+def is_blank(line: Column) -> Column:
+    return line.isNull() | (trim_space(line) == "")
+
+
+def raw_fields(line: Column) -> Column:
+    """``array<string>`` of the line's fields as written (quotes and spaces kept)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
 def csv_fields(line: Column) -> Column:
     """``array<string>`` of the line's fields, trimmed and unquoted."""
-    parts = F.split(line, FIELD_SEPARATOR, -1)
-    cleaned = F.transform(parts, lambda f: trim_space(unquote(trim_space(f))))
-    return F.when(line.isNull() | line.rlike(BLANK_LINE), F.array().cast("array<string>")) \
-        .otherwise(cleaned)
+    return F.when(is_blank(line), F.array().cast("array<string>")) \
+        .otherwise(F.transform(raw_fields(line), clean_field))

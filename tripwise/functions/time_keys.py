@@ -17,14 +17,20 @@ KEY_DIGITS = r"^\d{14}$"
 
 
 def parse_us_datetime(text: Column) -> Column:
-    """``timestamp_ntz`` from ``M/d/yyyy H:mm:ss``; null unless a real date-time."""
+    """``timestamp_ntz`` from ``M/d/yyyy H:mm:ss``; null unless a real date-time.
+
+    The shape is checked by one regex, the parts come from one split, and
+    ``try_make_timestamp_ntz`` rejects impossible dates such as 2/30. No time zone is
+    involved, whatever the session's zone.
+    """
+    parts = F.split(text, "[/ :]", -1)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, US_DATETIME, i).cast("int")
+        return F.get(parts, i).cast("int")
 
-    ok = text.rlike(US_DATETIME)
-    second = part(6)
-    ts = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), second)
-    return F.when(ok & (second < 60), ts)
+    second = part(5)
+    ts = F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), second)
+    return F.when(text.rlike(US_DATETIME) & (second < 60), ts)
 
 
 def canonical_time_key(ts: Column) -> Column:

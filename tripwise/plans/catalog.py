@@ -252,7 +252,7 @@ def raw_trip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_fields(scan_fields(read_trip_lines(spark, table(tables_dir, "trip_csv"))))
+    return typed_fields(read_trip_lines(spark, table(tables_dir, "trip_csv")))
 
 
 def valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions.csv_fields import BLANK_LINE, csv_fields
+from tripwise.functions.csv_fields import clean_field, csv_fields, is_blank, raw_fields
 from tripwise.functions.time_keys import parse_us_datetime
 from tripwise.schemas import LINE_OUTCOMES, TRIP_LINE_SCHEMA
 
@@ -57,46 +57,60 @@ def scan_fields(lines: DataFrame) -> DataFrame:
         .withColumn("n_fields", F.size("fields").cast("int"))
 
 
-def reject_reason(line: Column, fields: Column) -> Column:
+def reject_reason(blank: Column, f0: Column, start_time: Column, n_fields: Column,
+                  f3: Column, f7: Column) -> Column:
     """The first failing check's name, or null for a valid line."""
-    f0, f1 = field(fields, 0), field(fields, 1)
-    f3, f7 = field(fields, 3), field(fields, 7)
-    return (F.when(line.isNull() | line.rlike(BLANK_LINE), "blank")
+    return (F.when(blank, "blank")
             .when(f0.isNull() | ~f0.rlike(DECIMAL_NUMBER), "non_numeric")
-            .when(f1.isNull() | parse_us_datetime(f1).isNull(), "bad_time")
-            .when((F.size(fields) < 9) | (f3 == "") | (f7 == ""), "missing_station"))
+            .when(start_time.isNull(), "bad_time")
+            .when((n_fields < 9) | (f3 == "") | (f7 == ""), "missing_station"))
 
 
-def typed_fields(scanned: DataFrame) -> DataFrame:
+def _fields_of(lines: DataFrame, used: list[int]) -> DataFrame:
+    """Lines with the cleaned fields ``_f<i>`` for ``used`` and ``_n`` (field count).
+
+    Only the fields a report reads are cleaned; absent fields are null.
+    """
+    raw = lines.withColumn("_blank", is_blank(F.col("line"))) \
+        .withColumn("_raw", raw_fields(F.col("line")))
+    cleaned = [F.when(~F.col("_blank"), clean_field(F.get(F.col("_raw"), i))).alias(f"_f{i}")
+               for i in used]
+    n = F.when(F.col("_blank"), F.lit(0)).otherwise(F.size("_raw")).alias("_n")
+    return raw.select(*lines.columns, "_blank", n, *cleaned)
+
+
+def typed_fields(lines: DataFrame) -> DataFrame:
     """Typed trip fields of every line; unparsable or absent values are null."""
-    fs = F.col("fields")
-    f0 = field(fs, 0)
-    return scanned.select(
+    fs = _fields_of(lines, [0, 1, 3, 4, 7, 8, 9])
+    f0 = F.col("_f0")
+    return fs.select(
         "file_name", "line_no",
         F.when(f0.rlike(WHOLE_NUMBER), f0.try_cast("bigint")).alias("duration_s"),
-        parse_us_datetime(field(fs, 1)).alias("start_time"),
-        empty_to_null(field(fs, 3)).alias("start_station_id"),
-        empty_to_null(field(fs, 4)).alias("start_station_name"),
-        empty_to_null(field(fs, 7)).alias("end_station_id"),
-        empty_to_null(field(fs, 8)).alias("end_station_name"),
-        empty_to_null(field(fs, 9)).alias("user_id"),
+        parse_us_datetime(F.col("_f1")).alias("start_time"),
+        empty_to_null(F.col("_f3")).alias("start_station_id"),
+        empty_to_null(F.col("_f4")).alias("start_station_name"),
+        empty_to_null(F.col("_f7")).alias("end_station_id"),
+        empty_to_null(F.col("_f8")).alias("end_station_name"),
+        empty_to_null(F.col("_f9")).alias("user_id"),
     )
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reject_reason`` (null when valid) and its typed trip columns."""
-    scanned = scan_fields(lines)
-    fs = F.col("fields")
-    return scanned.select(
+    fs = _fields_of(lines, [0, 1, 3, 4, 7, 8, 9, 10]) \
+        .withColumn("_start", parse_us_datetime(F.col("_f1")))
+    reason = reject_reason(F.col("_blank"), F.col("_f0"), F.col("_start"), F.col("_n"),
+                           F.col("_f3"), F.col("_f7"))
+    return fs.select(
         "file_name", "line_no", "line",
-        reject_reason(F.col("line"), fs).alias("reject_reason"),
-        parse_us_datetime(field(fs, 1)).alias("start_time"),
-        empty_to_null(field(fs, 3)).alias("start_station_id"),
-        empty_to_null(field(fs, 4)).alias("start_station_name"),
-        empty_to_null(field(fs, 7)).alias("end_station_id"),
-        empty_to_null(field(fs, 8)).alias("end_station_name"),
-        empty_to_null(field(fs, 9)).alias("user_id"),
-        empty_to_null(field(fs, 10)).alias("board_id"),
+        reason.alias("reject_reason"),
+        F.col("_start").alias("start_time"),
+        empty_to_null(F.col("_f3")).alias("start_station_id"),
+        empty_to_null(F.col("_f4")).alias("start_station_name"),
+        empty_to_null(F.col("_f7")).alias("end_station_id"),
+        empty_to_null(F.col("_f8")).alias("end_station_name"),
+        empty_to_null(F.col("_f9")).alias("user_id"),
+        empty_to_null(F.col("_f10")).alias("board_id"),
     )
 
 
