@@ -23,8 +23,18 @@ WHOLE_NUMBER = r"^[+-]?\d+$"
 
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Trip lines stored as a table of ``(file_name, line_no, line)``."""
-    return spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
+    """Trip lines stored as a table of ``(file_name, line_no, line)``.
+
+    Parsing is CPU-bound. A small table stored as one row group scans as a single
+    task, so when the scan has fewer partitions than the cluster has cores its lines
+    are first spread over the cores; a large table already has enough partitions and
+    is left as it is.
+    """
+    lines = spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def read_trip_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,26 +77,36 @@ def reject_reason(blank: Column, f0: Column, start_time: Column, n_fields: Colum
 
 
 def _fields_of(lines: DataFrame, used: list[int]) -> DataFrame:
-    """Lines with the cleaned fields ``_f<i>`` for ``used`` and ``_n`` (field count).
+    """Lines with ``_blank``, ``_n`` (field count), the cleaned fields ``_f<i>`` for
+    ``used`` and ``_start`` (field 1 as a date-time); absent fields are null.
 
-    Only the fields a report reads are cleaned; absent fields are null.
+    The split, the cleaning and the date parse are computed once per line inside a
+    one-row ``inline`` generator. Without it, Catalyst would push a later filter on
+    the reject reason below the projection and inline the regex split into every
+    reference to a field.
     """
     raw = lines.withColumn("_blank", is_blank(F.col("line"))) \
         .withColumn("_raw", raw_fields(F.col("line")))
-    cleaned = [F.when(~F.col("_blank"), clean_field(F.get(F.col("_raw"), i))).alias(f"_f{i}")
-               for i in used]
-    n = F.when(F.col("_blank"), F.lit(0)).otherwise(F.size("_raw")).alias("_n")
-    return raw.select(*lines.columns, "_blank", n, *cleaned)
+    blank = F.col("_blank")
+
+    def cleaned(i: int) -> Column:
+        return F.when(~blank, clean_field(F.get(F.col("_raw"), i)))
+
+    parts = [F.when(blank, F.lit(0)).otherwise(F.size("_raw")).alias("_n"),
+             *[cleaned(i).alias(f"_f{i}") for i in used],
+             parse_us_datetime(cleaned(1)).alias("_start")]
+    once = F.inline(F.array(F.struct(*parts)))
+    return raw.select(*lines.columns, "_blank", once)
 
 
 def typed_fields(lines: DataFrame) -> DataFrame:
     """Typed trip fields of every line; unparsable or absent values are null."""
-    fs = _fields_of(lines, [0, 1, 3, 4, 7, 8, 9])
+    fs = _fields_of(lines, [0, 3, 4, 7, 8, 9])
     f0 = F.col("_f0")
     return fs.select(
         "file_name", "line_no",
         F.when(f0.rlike(WHOLE_NUMBER), f0.try_cast("bigint")).alias("duration_s"),
-        parse_us_datetime(F.col("_f1")).alias("start_time"),
+        F.col("_start").alias("start_time"),
         empty_to_null(F.col("_f3")).alias("start_station_id"),
         empty_to_null(F.col("_f4")).alias("start_station_name"),
         empty_to_null(F.col("_f7")).alias("end_station_id"),
@@ -97,8 +117,7 @@ def typed_fields(lines: DataFrame) -> DataFrame:
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reject_reason`` (null when valid) and its typed trip columns."""
-    fs = _fields_of(lines, [0, 1, 3, 4, 7, 8, 9, 10]) \
-        .withColumn("_start", parse_us_datetime(F.col("_f1")))
+    fs = _fields_of(lines, [0, 3, 4, 7, 8, 9, 10])
     reason = reject_reason(F.col("_blank"), F.col("_f0"), F.col("_start"), F.col("_n"),
                            F.col("_f3"), F.col("_f7"))
     return fs.select(
