@@ -6,9 +6,9 @@ import pytest
 
 from tests.compare import diff, duckdb_rows, multiset, spark_rows
 from tripwise.plans import catalog
-from tripwise.plans.sql import reference_sql
+from tripwise.plans.sql import report_sql
 
-SQL = reference_sql()
+SQL = report_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

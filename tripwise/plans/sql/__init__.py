@@ -15,7 +15,7 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 
-def reference_sql() -> dict[str, str]:
+def report_sql() -> dict[str, str]:
     common = _read("_common.sql")
     out: dict[str, str] = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
