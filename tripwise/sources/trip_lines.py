@@ -44,7 +44,7 @@ def read_trip_text_files(spark: SparkSession, path: str) -> DataFrame:
     are read whole (``wholetext``) so that line numbers are exact; exports are one
     file per month and batch, which keeps each file to one task.
     """
-    files = spark.read.option("wholetext", "true").text(path) \
+    files = spark.read.text(path, wholetext=True) \
         .select(F.input_file_name().alias("file_name"), F.col("value"))
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace("value", r"\n$", "")
