@@ -5,6 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ntz_lit(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal. Built from text, so no session or system time zone
+    can shift it (a plain ``F.lit(datetime)`` is a zoned time stamp)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class Period:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.periods import Period
+from tripwise.functions.periods import Period, ntz_lit
 
 
 def in_period(trips: DataFrame, period: Period, inclusive: bool = True,
               column: str = "start_time") -> DataFrame:
     """Trips that start in the period: both bounds kept, or both left out."""
     t = F.col(column)
-    lo, hi = F.lit(period.start), F.lit(period.end)
+    lo, hi = ntz_lit(period.start), ntz_lit(period.end)
     cond = t.between(lo, hi) if inclusive else (t > lo) & (t < hi)
     return trips.where(cond)
 

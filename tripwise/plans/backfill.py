@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwise.functions.periods import ntz_lit
+
 from tripwise.operators.filters import finished
 from tripwise.sources.feed import current_trips
 from tripwise.sources.store import cluster_for_write
@@ -33,9 +35,9 @@ def save_daily_route_counts(deliveries: DataFrame, path: str) -> None:
 
 def touched_dates(deliveries: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Trip dates whose counts late deliveries (recorded at or after ``cutoff``) may change."""
-    late = deliveries.where(F.col("recorded_at") >= F.lit(cutoff))
+    late = deliveries.where(F.col("recorded_at") >= ntz_lit(cutoff))
     late_ids = late.select("trip_id").distinct()
-    before = current_trips(deliveries.where(F.col("recorded_at") < F.lit(cutoff)))
+    before = current_trips(deliveries.where(F.col("recorded_at") < ntz_lit(cutoff)))
     replaced = before.join(late_ids, "trip_id", "left_semi")
     return late.select(F.to_date("start_time").alias("trip_date")) \
         .union(replaced.select(F.to_date("start_time").alias("trip_date"))).distinct()

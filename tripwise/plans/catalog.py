@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.functions.periods import month_period, period
+from tripwise.functions.periods import month_period, ntz_lit, period
 from tripwise.functions.route_keys import plain_route_key, route_key, split_route_key_part
 from tripwise.functions.time_keys import canonical_time_key, legacy_time_key
 from tripwise.operators import approx, counts, graph, names, pairing, quality, ranking
@@ -337,7 +337,7 @@ def trip_store_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the feed as two delivery batches (before and after July) to a trip store."""
     feed = read_trip_feed(spark, table(tables_dir, "trip_feed"))
     work = new_work_dir(spark, "upsert")
-    early = F.col("recorded_at") < F.lit(BACKFILL_CUTOFF)
+    early = F.col("recorded_at") < ntz_lit(BACKFILL_CUTOFF)
     for i, batch in enumerate([feed.where(early), feed.where(~early)]):
         store.upsert_trips(spark, f"{work}/store", batch, f"{work}/staging-{i}")
     return spark.read.parquet(f"{work}/store").select(*TRIP_FEED_COLUMNS)
@@ -473,7 +473,7 @@ def late_partition_backfill_job(spark: SparkSession, tables_dir: str) -> DataFra
     feed = read_trip_feed(spark, table(tables_dir, "trip_feed")).select(
         "trip_id", "start_time", "stop_time", *ROUTE, "recorded_at")
     path = f"{new_work_dir(spark, 'daily-routes')}/counts"
-    early = feed.where(F.col("recorded_at") < F.lit(BACKFILL_CUTOFF))
+    early = feed.where(F.col("recorded_at") < ntz_lit(BACKFILL_CUTOFF))
     save_daily_route_counts(early, path)
     backfill_daily_route_counts(spark, feed, path, BACKFILL_CUTOFF)
     return spark.read.parquet(path).select("trip_date", *ROUTE, "trips")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwise.functions.periods import Period
+from tripwise.functions.periods import Period, ntz_lit
 
 
 def count_lines(counts: DataFrame, key: str, count: str = "trips", sep: str = ": ") -> DataFrame:
@@ -79,8 +79,8 @@ def save_top_routes(top: DataFrame, root: str, period: Period, side: str, k: int
     """
     station = "start_station_id" if side == "start" else "end_station_id"
     rows = top.select(
-        F.lit(period.start).cast("timestamp_ntz").alias("period_start"),
-        F.lit(period.end).cast("timestamp_ntz").alias("period_end"),
+        ntz_lit(period.start).alias("period_start"),
+        ntz_lit(period.end).alias("period_end"),
         F.col(station).alias("station_id"), "start_station_id", "end_station_id",
         F.col("trips").cast("bigint").alias("trips"), F.col("rank").cast("int").alias("rank"),
         F.lit(k).cast("int").alias("k"))

@@ -25,6 +25,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from tripwise.functions.periods import ntz_lit
 from pyspark.sql import types as T
 
 from tripwise.operators.pairing import (
@@ -67,8 +69,8 @@ def _advance(spark: SparkSession, pending: DataFrame, tails: DataFrame, horizon,
     if closed:
         done, keep = pending, pending.limit(0)
     else:
-        done = pending.where(F.col("ts") < F.lit(horizon))
-        keep = pending.where(F.col("ts") >= F.lit(horizon))
+        done = pending.where(F.col("ts") < ntz_lit(horizon))
+        keep = pending.where(F.col("ts") >= ntz_lit(horizon))
     pairs = pair_dock_events(done, context=tails)
     pairs.write.mode("overwrite").parquet(f"{out_path}/batch={version}")
     keep.select(*EVENT_COLUMNS).write.mode("overwrite") \
@@ -91,7 +93,7 @@ def _pair_batch(out_path: str, state_path: str, lateness: dt.timedelta):
         new = distinct_events(batch)
         batch_max = new.agg(F.max("ts")).first()[0]
         if horizon is not None:
-            new = new.where(F.col("ts") >= F.lit(horizon))
+            new = new.where(F.col("ts") >= ntz_lit(horizon))
         if batch_max is not None and (max_ts is None or batch_max > max_ts):
             max_ts = batch_max
         if max_ts is not None:
