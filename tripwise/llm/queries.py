@@ -6,9 +6,13 @@ function reads its whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwise.llm import quality_rules, simhash
+from tripwise.llm import personal_data as pii
+from tripwise.llm import piece_encoding, quality_rules, simhash, source_mixing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +29,25 @@ def quality_judgements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix with weighted sources."""
+    return source_mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind and the places of all finds."""
+    return pii.summarise(pii.find_personal_data(_table(spark, tables_dir, "documents")))
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, with a digest of the text that they decode to."""
+    model = _tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_encoding.encode_texts(_table(spark, tables_dir, "documents"), model)
+    return piece_encoding.decode_texts(encoded, model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
