@@ -159,3 +159,13 @@ def redact(text: Column, spans: Column) -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.when(F.size(spans) > 0, let(F.aggregate(F.sort_array(spans), start, step), lambda end: F.concat(
         end["out"], F.substring(text, end["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with all personal data in their texts replaced by its kind."""
+    found = (find_personal_data(docs).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"),
+                     F.col("spans").alias("found_spans")).dropDuplicates(["found_id", "found_hash"]))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
+    text = F.when(F.col("found_spans").isNotNull(), redact(F.col("text"), F.col("found_spans"))).otherwise(F.col("text"))
+    return docs.join(found, same, "left").select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -112,33 +112,43 @@ def repeated_words(windows: Column, width: int) -> Column:
     return let(F.sort_array(let(placed, lambda s: F.transform(repeated(s), lambda x: x["at"]))), covered)
 
 
-def judge_quality(docs: DataFrame, model: RatioModel, *, min_words: int = 50,
-                  max_repeat_percent: int = 50) -> DataFrame:
-    """Measure and judge every document.
-
-    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that equal an earlier one), ``n_repeat_words`` (words in repeated three-word
-    windows), ``base_failed`` (too short or too repetitive), ``score`` and ``kept``. A null
-    or empty text has no words and fails.
-    """
+def judged_rows(docs: DataFrame, model: RatioModel, *, min_words: int = 50,
+                max_repeat_percent: int = 50) -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, with its measures and verdict beside it."""
     width = 3
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     windows = F.slice(ngrams(F.col("hashes"), width), 1,
                       F.greatest(F.size("hashes") - (width - 1), F.lit(0)))
-    measured = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-                .withColumns({"tokens": words(F.col("text")), "lines": lines})
-                .select("doc_id", F.length(F.array_join("tokens", "")).alias("word_chars"),
-                        F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
-                        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-                        F.transform("tokens", lambda w: F.xxhash64(w)).alias("hashes"))
-                .withColumn("windows", windows)
-                .select("doc_id", F.size("hashes").cast("long").alias("n_words"),
-                        *[F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")],
-                        F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
-                        .otherwise(repeated_words(F.col("windows"), width))
-                        .cast("long").alias("n_repeat_words"),
-                        mean_log_ratio(F.col("hashes"), model.log_ratios).alias("score")))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (measured.withColumn("base_failed", failed)
+    return (docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumns({"tokens": words(F.col("text")), "lines": lines})
+            .select("row", F.length(F.array_join("tokens", "")).alias("word_chars"),
+                    F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
+                    (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+                    F.transform("tokens", lambda w: F.xxhash64(w)).alias("hashes"))
+            .withColumn("windows", windows)
+            .select("row", F.size("hashes").cast("long").alias("n_words"),
+                    *[F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")],
+                    F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
+                    .otherwise(repeated_words(F.col("windows"), width))
+                    .cast("long").alias("n_repeat_words"),
+                    mean_log_ratio(F.col("hashes"), model.log_ratios).alias("score"))
+            .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold)))
+
+
+def judge_quality(docs: DataFrame, model: RatioModel, **limits: int) -> DataFrame:
+    """Measure and judge every document.
+
+    Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
+    with a word that equal an earlier one), ``n_repeat_words`` (words in repeated three-word
+    windows), ``base_failed`` (too short or too repetitive), ``score`` and ``kept``. A null
+    or empty text has no words and fails.
+    """
+    return judged_rows(docs.select("doc_id", "text"), model, **limits).select("row.doc_id", "*").drop("row")
+
+
+def keep_good_documents(docs: DataFrame, model: RatioModel, **limits: int) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged."""
+    return judged_rows(docs, model, **limits).where("kept").select("row.*")

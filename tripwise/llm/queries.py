@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import personal_data as pii
-from tripwise.llm import piece_encoding, quality_rules, simhash, source_mixing
+from tripwise.llm import html_text, perplexity, piece_encoding, quality_rules, simhash, source_mixing, token_files
+from tripwise.session import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,22 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_encoding.encode_texts(_table(spark, tables_dir, "documents"), model)
     return piece_encoding.decode_texts(encoded, model).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def perplexity_judgements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text in its language."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    return perplexity.judge_perplexity(_table(spark, tables_dir, "documents"), trusted)
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token files of all documents and list what they hold."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path,
+                                  _tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

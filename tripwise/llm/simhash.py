@@ -175,3 +175,14 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3)
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     return marks.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, *, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: each group keeps its smallest ``doc_id``.
+
+    Of repeated rows with that id one stays. Rows without ``doc_id`` all stay.
+    """
+    groups = near_duplicates(docs, shingle=shingle, max_distance=max_distance)
+    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    named = docs.where("doc_id IS NOT NULL").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -104,3 +104,15 @@ def mix_sources(docs: DataFrame, cap: int = 3) -> DataFrame:
         sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         "d.*", "s.source_size", "s.source_docs", "s.target", "s.rate")
     return whole_copies(rated, cap).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def take_mix(docs: DataFrame, cap: int = 3) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Rows with the same ``doc_id`` share their copies equally. Rows without one stay as they are.
+    """
+    mix = (mix_sources(docs.where("doc_id IS NOT NULL"), cap).groupBy(F.col("doc_id").alias("mixed_id"))
+           .agg(F.round(F.avg("copies")).cast("int").alias("mixed_copies")))
+    taken = docs.join(mix, F.col("doc_id") == F.col("mixed_id"), "left").select(
+        *docs.columns, F.explode(F.array_repeat(F.lit(0), F.coalesce("mixed_copies", F.lit(1)))).alias("mixed_copy"))
+    return taken.select(*docs.columns)
