@@ -36,20 +36,20 @@ CHARS_A_PACK = 8_000_000
 SIGNS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
 # Spaces stay with what follows them; digits and signs never share a piece with letters.
 UNIT = re.compile(f"{SPACE}*(?:[{SIGNS}]+|[^{SIGNS}{SPACE}]+)|{SPACE}+")
-NEVER = 1 << 30
+NEVER = 0xFFFD
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by id, with the order in which merges make them (single characters: 0)."""
+    """Pieces by id, and the rank of the merge that makes each (single characters: 0)."""
 
     pieces: tuple[str, ...]
-    order: dict[str, int]
+    ranks: dict[str, int]
     first_byte: int
 
     @cached_property
     def longest(self) -> int:
-        return max(map(len, self.order))
+        return max(map(len, self.ranks))
 
 
 @lru_cache(maxsize=2)
@@ -58,29 +58,33 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     pieces = tuple(model.id_to_piece(i) for i in range(model.get_piece_size()))
     normal = [i for i in range(len(pieces)) if not (
         model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    order = {pieces[i]: 0 if len(pieces[i]) == 1 else 1 - round(model.get_score(i)) for i in normal}
-    if mixed := [p for p in order if UNIT.fullmatch(p) is None]:
+    if mixed := [pieces[i] for i in normal if UNIT.fullmatch(pieces[i]) is None]:
         raise ValueError(f"pieces such as {mixed[0]!r} cross the borders at which texts are cut")
-    return Vocabulary(pieces, order, pieces.index("<0x00>"))
+    rank_of_score = {x: k for k, x in enumerate(sorted({-model.get_score(i) for i in normal}), 1)}
+    if len(rank_of_score) >= 0xD800:
+        raise ValueError("ranks are kept as code points, and there are too many of them")
+    ranks = {pieces[i]: rank_of_score[-model.get_score(i)] if len(pieces[i]) > 1 else 0 for i in normal}
+    return Vocabulary(pieces, ranks, pieces.index("<0x00>"))
 
 
-def merge_history(piece: str, order: dict[str, int]) -> tuple[list[int], list[int]]:
-    """How merges build a piece: for each length, until when its start and its end are symbols.
+def merge_history(piece: str, ranks: dict[str, int]) -> str:
+    """How merges build a piece: until when its starts and its ends of each length are symbols.
 
-    Returns two lists with, for length k (from 1), the merge that swallows the symbol made of
-    the first (last) k characters, and 0 if there never is one.
+    Character k (from 1) is the rank of the merge, as a code point, that swallows the symbol made of the
+    first k characters of the piece; as many characters for its ends follow. ``NEVER`` stands
+    for no merge, and code point 0 for a length that is no symbol at any time.
     """
     symbols = list(piece)
     starts, ends = [0] * len(piece), [0] * len(piece)
     while True:
-        merges = [(order[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in order]
+        merges = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks]
         now, i = min(merges, default=(NEVER, -1))
         if i in (0, -1):
             starts[len(symbols[0]) - 1] = now
         if i in (len(symbols) - 2, -1):
             ends[len(symbols[-1]) - 1] = now
         if i < 0:
-            return starts, ends
+            return "".join(map(chr, starts + ends))
         symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
 
 
@@ -135,45 +139,30 @@ def words_of_packs(packs: DataFrame) -> DataFrame:
     return packs.mapInArrow(distinct, "pack string, word string")
 
 
-def merge_tables(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    """A struct of arrays by piece id, looked up once a query: ``made``, ``starts`` and ``ends``."""
-    rows = [(vocabulary.order.get(p, 0), *merge_history(p, vocabulary.order)) for p in vocabulary.pieces]
-    made, starts, ends = (list(column) for column in zip(*rows))
-    table = spark.createDataFrame(
-        [(made, starts, ends)], "made array<int>, starts array<array<int>>, ends array<array<int>>")
-    return table.select(F.struct("made", "starts", "ends")).scalar()
+def best_path(incoming: Column) -> Column:
+    """For each end position in a lattice, the last piece on the best path to it.
 
-
-def best_path(outgoing: Column, merges: Column, longest: int) -> Column:
-    """For each end position in a lattice, start and id of the last piece on the best path to it.
-
-    ``outgoing`` has, for each start position, the structs ``(width, id)`` of its edges.
+    ``incoming`` has, for each end position from 1, the structs ``(width, id, rank, history)`` of the
+    edges that end there.
     """
-    def until(side: str, piece: Column, width: Column) -> Column:
-        return F.when(piece < 0, NEVER).otherwise(F.get(F.get(merges[side], piece), width - 1))
-
-    def crossed(before: Column, at: Column, edge: Column) -> Column:
+    def crossed(before: Column, at: Column, edge: Column, end: Column) -> Column:
         """Does a merge join an end of the piece before to a start of this one?"""
-        def crosses(start: Column, other: Column) -> Column:
-            right = start + other["width"] - at
-            until_left, until_right = until("ends", before["id"], at - start), until("starts", edge["id"], right)
-            made = F.get(merges["made"], other["id"])
-            return (right > 0) & (right <= edge["width"]) & (made < until_left) & (made <= until_right)
-
-        return F.exists(F.sequence(before["start"], at - 1), lambda start: F.exists(
-            F.get(outgoing, start), lambda other: crosses(start, other)))
-
-    def step(path: Column, end: Column) -> Column:
-        starts = F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)
-        ending = F.flatten(F.transform(starts, lambda start: F.transform(
-            F.filter(F.get(outgoing, start), lambda e: start + e["width"] == end),
-            lambda e: F.struct(start.alias("start"), e["width"].alias("width"), e["id"].alias("id")))))
-        fits = F.filter(ending, lambda e: (e["start"] == 0) | ~crossed(
-            F.get(path, e["start"] - 1), e["start"], e))
+        def crosses(other: Column, stop: Column) -> Column:
+            left, right = other["width"] - (stop - at), stop - at
+            return ((left > 0) & (left <= before["width"])
+                    & (other["rank"] < F.ascii(F.substring(before["history"], before["width"] + left, F.lit(1))))
+                    & (other["rank"] <= F.ascii(F.substring(edge["history"], right, F.lit(1)))))
+
+        return F.exists(F.sequence(at + 1, end), lambda stop: F.exists(
+            F.get(incoming, stop - 1), lambda other: crosses(other, stop)))
+
+    def step(path: Column, edges: Column) -> Column:
+        end = F.size(path) + 1
+        fits = F.filter(edges, lambda e: (e["width"] == end) | ~crossed(
+            F.get(path, end - e["width"] - 1), end - e["width"], e, end))
         return F.concat(path, F.array(F.get(fits, F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(outgoing)), F.array().cast(
-        "array<struct<start:int,width:int,id:int>>"), step)
+    return F.aggregate(incoming, F.array().cast("array<struct<width:int,id:int,rank:int,history:string>>"), step)
 
 
 def ids_on_path(path: Column) -> Column:
@@ -181,7 +170,7 @@ def ids_on_path(path: Column) -> Column:
     def step(state: Column, end: Column) -> Column:
         last = F.get(path, end - 1)
         return F.when(end == state["at"], F.struct(
-            last["start"].alias("at"), F.concat(F.array(last["id"]), state["ids"]).alias("ids"))).otherwise(state)
+            (end - last["width"]).alias("at"), F.concat(F.array(last["id"]), state["ids"]).alias("ids"))).otherwise(state)
 
     start = F.struct(F.size(path).alias("at"), F.array().cast("array<int>").alias("ids"))
     return F.aggregate(F.sequence(F.size(path), F.lit(1), F.lit(-1)), start, step)["ids"]
@@ -189,22 +178,22 @@ def ids_on_path(path: Column) -> Column:
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Piece ids of each distinct ``word``; a character that is no piece gives -1 - code point."""
-    spark, longest = words.sparkSession, vocabulary.longest
-    pieces = spark.createDataFrame(
-        [(p, i) for i, p in enumerate(vocabulary.pieces) if p in vocabulary.order], "piece string, id int")
-    length = F.length("word")
-    substrings = (words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
-                  .select("word", "start", F.explode(F.sequence(
-                      F.lit(1), F.least(F.lit(longest), length - F.col("start")))).alias("width"))
-                  .withColumn("piece", F.expr("substring(word, start + 1, width)")))
+    pieces = words.sparkSession.createDataFrame(
+        [(p, i, vocabulary.ranks[p], merge_history(p, vocabulary.ranks))
+         for i, p in enumerate(vocabulary.pieces) if p in vocabulary.ranks],
+        "piece string, id int, rank int, history string")
+    substrings = (words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+                  .select("word", "end", F.explode(F.sequence(
+                      F.lit(1), F.least(F.lit(vocabulary.longest), F.col("end")))).alias("width"))
+                  .withColumn("piece", F.expr("substring(word, end - width + 1, width)")))
     edges = (substrings.join(F.broadcast(pieces), "piece", "left")  # the vocabulary bounds this table
              .where("id IS NOT NULL OR width = 1")
-             .withColumn("id", F.coalesce("id", -1 - F.ascii("piece"))))
-    lattices = (edges.groupBy("word", "start").agg(F.collect_list(F.struct("width", "id")).alias("out"))
-                .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("start", "out"))).alias("nodes"))
-                .select("word", F.col("nodes.out").alias("outgoing")))
-    paths = lattices.withColumn("merges", merge_tables(spark, vocabulary)).select(
-        "word", best_path(F.col("outgoing"), F.col("merges"), longest).alias("path"))
+             .select("word", "end", F.struct("width", F.coalesce("id", -1 - F.ascii("piece")).alias("id"), F.coalesce("rank", F.lit(0)).alias("rank"), F.coalesce(
+                 "history", F.lit(chr(NEVER) * 2)).alias("history")).alias("edge")))
+    lattices = (edges.groupBy("word", "end").agg(F.collect_list("edge").alias("edges"))
+                .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("nodes"))
+                .select("word", F.col("nodes.edges").alias("incoming")))
+    paths = lattices.select("word", best_path(F.col("incoming")).alias("path"))
     return paths.select("word", ids_on_path(F.col("path")).alias("ids"))
 
 
@@ -213,7 +202,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     vocabulary = load_vocabulary(model_file)
     packs = pack_texts(docs)
     wanted = words_of_packs(packs)
-    encoded = wanted.join(encode_words(wanted.select("word").distinct(), vocabulary), "word")
+    # A word's lattice takes far more room than the word, so words need more partitions than others.
+    spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = wanted.select("word").repartition(spread, "word").distinct()
+    encoded = wanted.join(encode_words(words, vocabulary), "word")
     first_byte = vocabulary.first_byte
 
     def of_word(ids: np.ndarray) -> bytes:

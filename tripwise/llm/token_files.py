@@ -31,8 +31,10 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 KNOWN_WORDS = 1_000_000
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# The tokenizer never joins characters over these borders, so words can be encoded apart.
-WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+# The tokenizer never joins characters over these borders, so words can be encoded apart:
+# plain words before white space or common punctuation, other runs, and white space.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+WORDS = re.compile(f" ?[{LETTERS}]+(?=[{SPACES}.,;:!?*%$#&|()\"]|\\Z)| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
 
 class WordEncoder:
