@@ -37,6 +37,11 @@ def tables_small() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_large() -> str:
+    return os.path.join(data_dir(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tables_tiny() -> str:
     return os.path.join(data_dir(), "sf0.001")

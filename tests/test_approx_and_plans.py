@@ -39,8 +39,14 @@ def test_approx_top_routes_error_bounds(spark, tables_small):
             assert key in listed
 
 
-def test_approx_distinct_routes_within_five_percent(spark, tables_small):
-    t = trips(spark, tables_small, ["start_time", "user_id", "start_station_id",
+def test_approx_top_routes_of_even_trips(spark):
+    even = spark.range(200_000).selectExpr(
+        "CAST(id % 400 AS STRING) AS start_station_id", "CAST(id DIV 400 AS STRING) AS end_station_id")
+    assert len(approx_top_routes(even, 10).collect()) == 10
+
+
+def test_approx_distinct_routes_within_five_percent(spark, tables_large):
+    t = trips(spark, tables_large, ["start_time", "user_id", "start_station_id",
                                     "end_station_id"]).where(
         F.col("start_time").between(YEAR.start, YEAR.end))
     exact = {r.user_id: r.n for r in t.where(F.col("user_id").isNotNull()
@@ -66,7 +72,9 @@ def test_current_trips_limit_before_shuffle_and_prune_columns(spark, tables_smal
 def test_request_matching_broadcasts_requests(spark, tables_small):
     reqs = valid_requests(read_requests(spark, f"{tables_small}/route_requests.parquet"))
     t = trips(spark, tables_small, ["start_time", "start_station_id", "end_station_id"])
-    plan = plan_of(match_requests(t, reqs))
+    matches = match_requests(t, reqs)
+    matches.collect()  # Spark chooses by the sizes it meets
+    plan = plan_of(matches)
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
 
 

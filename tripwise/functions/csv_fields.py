@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 # White space as Java's \s: space, tab, line feed, vertical tab, form feed, return.
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 # A comma, then a quoted field (white space around it allowed) ending at the next
-# comma or the line's end, or else everything up to the next comma.
-FIELD = r'\G,(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
+# comma or the line's end, or else everything up to the next comma. Possessive groups keep
+# the match from using the stack, so a field may be of any length.
+FIELD = r'\G,(\s*"(?:[^"]++|"")*+"\s*(?=,|$)|[^,]*)'
 BLANK_LINE = r"^\s*$"
 
 

@@ -1,74 +1,44 @@
-"""Approximate summaries for very large trip tables.
+"""Approximate summaries for very large trip tables, with Spark's own sketches.
 
-* Heavy routes: a Misra-Gries summary per partition (``mapInPandas``), merged by a
-  sum per route. With ``counters`` counters each partition undercounts a route by at
-  most its rows / (counters + 1), so the merged estimate is within N / (counters + 1)
-  of the exact count, N being all counted trips. Only the summaries are shuffled.
-* Distinct routes per rider: HyperLogLog++ (``approx_count_distinct``).
+* Heavy routes: ``approx_top_k`` keeps a bounded number of counters a task; an estimate is
+  off by a small share of all trips.
+* Distinct routes per rider: HyperLogLog sketches, which stay small for riders with few
+  routes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.operators.counts import ROUTE
 from tripwise.operators.filters import finished
 from tripwise.operators.ranking import top_routes
 
-SUMMARY_SCHEMA = "start_station_id string, end_station_id string, trips bigint"
-
+SEPARATOR = "\x1f"
 
-def misra_gries_summariser(counters: int, keys: list[str]
-                           ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The per-partition summary function, self-contained so that it ships to workers.
-
-    Each batch is counted exactly and shrunk to ``counters`` rows by subtracting the
-    (counters+1)-th largest count (the batch form of the Misra-Gries decrement); batch
-    summaries are merged by summing and shrinking again. Each shrink undercounts a key
-    by at most the rows it summarises / (counters + 1).
-    """
-    def shrink(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.groupby(keys, as_index=False)["trips"].sum() \
-            .sort_values("trips", ascending=False, kind="stable")
-        if len(summary) > counters:
-            cut = summary["trips"].iloc[counters]
-            summary = summary.iloc[:counters].assign(trips=lambda d: d["trips"] - cut)
-            summary = summary[summary["trips"] > 0]
-        return summary[[*keys, "trips"]].astype({"trips": "int64"})
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged = None
-        for batch in batches:
-            part = shrink(batch[keys].assign(trips=1))
-            merged = part if merged is None else shrink(pd.concat([merged, part]))
-        if merged is not None:
-            yield merged
+def route_name() -> Column:
+    """Both station ids as one string; sketches take plain values only."""
+    return F.concat_ws(SEPARATOR, *ROUTE)
 
-    return summarise
 
+def approx_top_routes(trips: DataFrame, k: int = 10, counters: int = 100_000) -> DataFrame:
+    """Top k routes by estimated count.
 
-def route_summaries(trips: DataFrame, counters: int) -> DataFrame:
-    """One Misra-Gries summary per partition of the trips with a known end."""
-    return finished(trips).select(*ROUTE) \
-        .mapInPandas(misra_gries_summariser(counters, list(ROUTE)), SUMMARY_SCHEMA)
-
-
-def approx_top_routes(trips: DataFrame, k: int = 10, error: float = 0.001) -> DataFrame:
-    """Top k routes by estimated count; each estimate is within ``error`` * N below
-    the exact count."""
-    counters = max(k, math.ceil(1.0 / error))
-    estimates = route_summaries(trips, counters).groupBy(*ROUTE) \
-        .agg(F.sum("trips").cast("bigint").alias("trips"))
-    return top_routes(estimates, k)
+    Where trips are spread so evenly that fewer than k routes stand out, other routes fill
+    the free ranks with 0 trips: their share is below what the sketch can tell.
+    """
+    routes = finished(trips).select(*ROUTE, route_name().alias("route"))
+    heavy = routes.agg(F.expr(f"approx_top_k(route, {k}, {counters})").alias("top")).select(F.inline("top")).select(
+        F.split_part("item", F.lit(SEPARATOR), F.lit(1)).alias(ROUTE[0]),
+        F.split_part("item", F.lit(SEPARATOR), F.lit(2)).alias(ROUTE[1]), F.col("count").alias("trips"))
+    others = routes.select(*ROUTE).distinct().orderBy(*ROUTE).limit(2 * k).withColumn("trips", F.lit(0).cast("bigint"))
+    return top_routes(heavy.union(others).groupBy(*ROUTE).agg(F.max("trips").alias("trips")), k)
 
 
-def approx_distinct_routes_per_user(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct routes per rider; relative standard deviation ``rsd``."""
+def approx_distinct_routes_per_user(trips: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct routes per rider; ``precision`` 14 errs by less than 1% as a rule."""
     riders = finished(trips).where(F.col("user_id").isNotNull())
-    return riders.groupBy("user_id").agg(
-        F.approx_count_distinct(F.struct(*ROUTE), rsd).cast("double").alias("routes"))
+    return riders.groupBy("user_id").agg(F.hll_sketch_estimate(
+        F.hll_sketch_agg(route_name(), precision)).cast("double").alias("routes"))

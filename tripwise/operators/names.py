@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.operators.joins import broadcast_if_small
 
 
 def name_offers(trips: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def with_station_names(counts: DataFrame, directory: DataFrame) -> DataFrame:
 
 def unknown_station_trips(trips: DataFrame, docks: DataFrame) -> DataFrame:
     """Trips whose start or end id is not in the station directory ``docks``."""
-    ids = broadcast_if_small(docks.select("station_id").distinct())
+    ids = docks.select("station_id").distinct()
     known_start = ids.select(F.col("station_id").alias("start_station_id"),
                              F.lit(True).alias("_ks"))
     known_end = ids.select(F.col("station_id").alias("end_station_id"), F.lit(True).alias("_ke"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions.time_keys import canonical_time_key
-from tripwise.operators.joins import broadcast_if_small
 
 
 def _keyed(trips: DataFrame) -> DataFrame:
@@ -34,12 +33,12 @@ def match_requests(trips: DataFrame, requests: DataFrame) -> DataFrame:
     reqs = requests.select("request_id", "station_id", "time_start", "time_end", "side",
                            "ts_start", "ts_end")
 
-    by_start = broadcast_if_small(reqs.where(F.col("side") == "start")
+    by_start = (reqs.where(F.col("side") == "start")
                                   .withColumnRenamed("station_id", "start_station_id"))
-    by_end = broadcast_if_small(reqs.where(F.col("side") == "end")
+    by_end = (reqs.where(F.col("side") == "end")
                                 .withColumnRenamed("station_id", "end_station_id"))
     days = F.sequence(F.to_date("ts_start"), F.to_date("ts_end"))
-    by_day = broadcast_if_small(reqs.where(F.col("side").isNull())
+    by_day = (reqs.where(F.col("side").isNull())
                                 .select("request_id", "time_start", "time_end", "side",
                                         F.explode(days).alias("trip_date")))
 
@@ -58,7 +57,7 @@ def counts_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests without a station or a bound give no rows; reversed bounds match nothing.
     """
-    reqs = broadcast_if_small(
+    reqs = (
         requests.where(F.col("station_id").isNotNull() & F.col("time_start").isNotNull()
                        & F.col("time_end").isNotNull())
         .select("request_id", F.col("station_id").alias("start_station_id"),

@@ -498,45 +498,47 @@ def trip_capture_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture trip_csv as a stream into a trip table; a second run resumes and adds
     nothing."""
     from tripwise.streaming.capture import capture_trip_lines, read_captured_trips
+    from tripwise.streaming.sources import table_source
 
     work, ckpt = _stream_dirs(spark, "trip-capture")
     for _ in range(2):
-        capture_trip_lines(spark, tables_dir, f"{work}/trips", f"{work}/quarantine", ckpt,
-                           file_glob="trip_csv.parquet")
+        capture_trip_lines(spark, table_source(tables_dir, "trip_csv"), f"{work}/trips", f"{work}/quarantine", ckpt)
     return read_captured_trips(spark, f"{work}/trips")
 
 
 def streaming_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripwise.streaming.counts import read_latest_snapshot, stream_route_counts
+    from tripwise.streaming.sources import table_source
 
     work, ckpt = _stream_dirs(spark, "route-counts-stream")
-    stream_route_counts(spark, tables_dir, f"{work}/counts", ckpt, file_glob="trip_csv.parquet")
+    stream_route_counts(spark, table_source(tables_dir, "trip_csv"), f"{work}/counts", ckpt)
     return read_latest_snapshot(spark, f"{work}/counts")
 
 
 def streaming_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripwise.streaming.counts import read_ingest_stats, stream_ingest_stats
+    from tripwise.streaming.sources import table_source
 
     work, ckpt = _stream_dirs(spark, "ingest-stats-stream")
-    stream_ingest_stats(spark, tables_dir, f"{work}/stats", ckpt, file_glob="trip_csv.parquet")
+    stream_ingest_stats(spark, table_source(tables_dir, "trip_csv"), f"{work}/stats", ckpt)
     return read_ingest_stats(spark, f"{work}/stats")
 
 
 def streaming_returns_by_station_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripwise.streaming.counts import read_latest_snapshot, stream_returns_by_station_day
+    from tripwise.streaming.sources import table_source
 
     work, ckpt = _stream_dirs(spark, "returns-stream")
-    stream_returns_by_station_day(spark, tables_dir, f"{work}/returns", ckpt,
-                                  file_glob="dock_events.parquet")
+    stream_returns_by_station_day(spark, table_source(tables_dir, "dock_events"), f"{work}/returns", ckpt)
     return read_latest_snapshot(spark, f"{work}/returns")
 
 
 def dock_pairing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair dock_events as a stream, then close it once the table is consumed."""
     from tripwise.streaming.pairing import close_dock_pairs, read_dock_pairs, stream_dock_pairs
+    from tripwise.streaming.sources import table_source
 
     work, ckpt = _stream_dirs(spark, "dock-pairing-stream")
-    stream_dock_pairs(spark, tables_dir, f"{work}/trips", f"{work}/state", ckpt,
-                      file_glob="dock_events.parquet")
+    stream_dock_pairs(spark, table_source(tables_dir, "dock_events"), f"{work}/trips", f"{work}/state", ckpt)
     close_dock_pairs(spark, f"{work}/trips", f"{work}/state")
     return read_dock_pairs(spark, f"{work}/trips")

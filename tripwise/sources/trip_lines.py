@@ -23,18 +23,8 @@ WHOLE_NUMBER = r"^[+-]?\d+$"
 
 
 def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Trip lines stored as a table of ``(file_name, line_no, line)``.
-
-    Parsing is CPU-bound. A small table stored as one row group scans as a single
-    task, so when the scan has fewer partitions than the cluster has cores its lines
-    are first spread over the cores; a large table already has enough partitions and
-    is left as it is.
-    """
-    lines = spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    """Trip lines stored as a table of ``(file_name, line_no, line)``."""
+    return spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
 
 
 def read_trip_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +37,7 @@ def read_trip_text_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True) \
         .select(F.input_file_name().alias("file_name"), F.col("value"))
     # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 

@@ -38,11 +38,10 @@ def _write_batch(table_path: str, quarantine_path: str):
     return write
 
 
-def capture_trip_lines(spark: SparkSession, source_dir: str, table_path: str,
-                       quarantine_path: str, checkpoint: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+def capture_trip_lines(spark: SparkSession, source_path: str, table_path: str,
+                       quarantine_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Run the capture over all lines available now; call again to resume."""
-    lines = trip_line_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    lines = trip_line_stream(spark, source_path, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(_write_batch(table_path, quarantine_path)) \
         .option("checkpointLocation", checkpoint)
     run_available(writer)

@@ -108,12 +108,11 @@ def _pair_batch(out_path: str, state_path: str, lateness: dt.timedelta):
     return run
 
 
-def stream_dock_pairs(spark: SparkSession, source_dir: str, out_path: str, state_path: str,
-                      checkpoint: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None,
+def stream_dock_pairs(spark: SparkSession, source_path: str, out_path: str, state_path: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None,
                       lateness: dt.timedelta = LATENESS) -> None:
     """Pair all dock events available now; call again to resume."""
-    events = dock_event_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    events = dock_event_stream(spark, source_path, max_files_per_trigger)
     writer = events.writeStream.foreachBatch(_pair_batch(out_path, state_path, lateness)) \
         .option("checkpointLocation", checkpoint)
     run_available(writer)

@@ -8,25 +8,30 @@ from pyspark.sql import types as T
 from tripwise.schemas import DOCK_EVENT_SCHEMA, TRIP_LINE_SCHEMA
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None
-                ) -> DataFrame:
+def table_source(tables_dir: str, name: str) -> str:
+    """The path of one table for a stream, be it a single file or a folder of part files.
+
+    A stream can't start from the plain path of a single file, but from a pattern for it.
+    """
+    return f"{tables_dir}/{{{name}.parquet}}"
+
+
+def file_stream(spark: SparkSession, source_path: str, schema: T.StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source_path)
 
 
-def trip_line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def trip_line_stream(spark: SparkSession, source_path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, source_dir, TRIP_LINE_SCHEMA, file_glob, max_files_per_trigger)
+    return file_stream(spark, source_path, TRIP_LINE_SCHEMA, max_files_per_trigger)
 
 
-def dock_event_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def dock_event_stream(spark: SparkSession, source_path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, source_dir, DOCK_EVENT_SCHEMA, file_glob, max_files_per_trigger)
+    return file_stream(spark, source_path, DOCK_EVENT_SCHEMA, max_files_per_trigger)
 
 
 def run_available(writer) -> None:
