@@ -125,7 +125,8 @@ def cost_tables(model: pd.DataFrame) -> dict[str, np.ndarray]:
 
 def train(trusted_docs: DataFrame) -> dict[str, np.ndarray]:
     """Cost tables of all languages in the trusted documents."""
-    return cost_tables(kneser_ney(count_ngrams(trusted_docs)).toPandas())  # bounded by the number of signs
+    counts = count_ngrams(trusted_docs).checkpoint()  # read by every level of the model
+    return cost_tables(kneser_ney(counts).toPandas())  # bounded by the number of signs
 
 
 def perplexities(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
