@@ -542,3 +542,39 @@ def dock_pairing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_dock_pairs(spark, table_source(tables_dir, "dock_events"), f"{work}/trips", f"{work}/state", ckpt)
     close_dock_pairs(spark, f"{work}/trips", f"{work}/state")
     return read_dock_pairs(spark, f"{work}/trips")
+
+
+# --- demand and travel times ----------------------------------------------------------
+
+def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures per station, weekday (1 is Monday) and hour, for rebalancing plans."""
+    trips = in_period(_current(spark, tables_dir, ["start_time", "start_station_id"]), YEAR)
+    hours = trips.groupBy(F.col("start_station_id").alias("station_id"),
+                          (F.weekday("start_time") + 1).alias("weekday"),
+                          F.hour("start_time").alias("hour")).agg(F.count("*").alias("departures"))
+    first, last = YEAR.start.date().toordinal(), YEAR.end.date().toordinal()
+    days = [dt.date.fromordinal(n).isoweekday() for n in range(first, last + 1)]
+    days_of = F.array(*[F.lit(days.count(w)) for w in range(1, 8)])
+    return hours.withColumn("mean_departures", F.col("departures") / F.get(days_of, F.col("weekday") - 1))
+
+
+def district_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per start and end district: the city-level view of the route graph."""
+    trips = _current(spark, tables_dir, ROUTE).where(F.col("end_station_id").isNotNull())
+    routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
+    docks = spark.read.parquet(table(tables_dir, "docks"))
+    for side in ("start", "end"):
+        district = docks.select(F.col("station_id").alias(f"{side}_station_id"),
+                                F.col("district").alias(f"{side}_district"))
+        routes = routes.join(district, f"{side}_station_id", "left")
+    return routes.groupBy("start_district", "end_district").agg(F.sum("trips").alias("trips"))
+
+
+def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile trip duration per route, within 1% of the ranks."""
+    trips = _current(spark, tables_dir, ["start_time", "stop_time", *ROUTE]).where(
+        F.col("end_station_id").isNotNull() & F.col("stop_time").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.col("start_time"), F.col("stop_time"))
+    of_routes = trips.groupBy(*ROUTE).agg(
+        F.count("*").alias("trips"), F.percentile_approx(seconds, [0.5, 0.9], 1000).alias("s"))
+    return of_routes.select(*ROUTE, "trips", F.col("s")[0].alias("median_s"), F.col("s")[1].alias("p90_s"))
