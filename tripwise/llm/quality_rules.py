@@ -114,7 +114,11 @@ def repeated_words(windows: Column, width: int) -> Column:
 
 def judged_rows(docs: DataFrame, model: RatioModel, *, min_words: int = 50,
                 max_repeat_percent: int = 50) -> DataFrame:
-    """Every row of ``docs`` as the struct ``row``, with its measures and verdict beside it."""
+    """Every row of ``docs`` as the struct ``row``, with its measures and verdict beside it.
+
+    A filter on the verdict must also read ``fence`` (0 or more). Otherwise Spark moves the
+    filter below the measures, and works their inputs out again for every word.
+    """
     width = 3
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     windows = F.slice(ngrams(F.col("hashes"), width), 1,
@@ -133,7 +137,8 @@ def judged_rows(docs: DataFrame, model: RatioModel, *, min_words: int = 50,
                     F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
                     .otherwise(repeated_words(F.col("windows"), width))
                     .cast("long").alias("n_repeat_words"),
-                    mean_log_ratio(F.col("hashes"), model.log_ratios).alias("score"))
+                    mean_log_ratio(F.col("hashes"), model.log_ratios).alias("score"),
+                    F.monotonically_increasing_id().alias("fence"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold)))
 
@@ -146,9 +151,9 @@ def judge_quality(docs: DataFrame, model: RatioModel, **limits: int) -> DataFram
     windows), ``base_failed`` (too short or too repetitive), ``score`` and ``kept``. A null
     or empty text has no words and fails.
     """
-    return judged_rows(docs.select("doc_id", "text"), model, **limits).select("row.doc_id", "*").drop("row")
+    return judged_rows(docs.select("doc_id", "text"), model, **limits).select("row.doc_id", "*").drop("row", "fence")
 
 
 def keep_good_documents(docs: DataFrame, model: RatioModel, **limits: int) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
-    return judged_rows(docs, model, **limits).where("kept").select("row.*")
+    return judged_rows(docs, model, **limits).where("kept AND fence >= 0").select("row.*")
