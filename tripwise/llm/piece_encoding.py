@@ -7,8 +7,9 @@ positions then finds the best path, as Viterbi's algorithm does. For byte pair e
 best path is the one that the merges leave behind: of the pieces ending at a position, the
 fold takes the one whose boundary with the path before it no better merge would cross.
 
-Texts travel in compressed packs of bounded size, and each pack gets the encodings of its
-own words, so neither a task nor a broadcast ever holds the words of the whole corpus.
+Texts travel in packs of bounded size, as compressed places in the pack's own list of words.
+Each pack gets the encodings of its words, so neither a task nor a broadcast ever holds the
+words of the whole corpus.
 
 Characters outside the vocabulary become bytes, as in the library; the vocabulary must not
 normalise texts. Null texts count as empty and have no ids. Every row gives one row. A
@@ -18,9 +19,11 @@ normalise texts. Null texts count as empty and have no ids. Every row gives one
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,11 +34,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tripwise.llm.text_columns import let
+
 SPACE = "▁"
-CHARS_A_PACK = 8_000_000
-SIGNS = r"\x00-@\[-`{-\xbf\u2000-\u206f"
+CHARS_A_PACK = 16_000_000
+SIGNS = r"\x00-\x1f!-@\[-`{-\xbf\u2000-\u206f"
 # Spaces stay with what follows them; digits and signs never share a piece with letters.
-UNIT = re.compile(f"{SPACE}*(?:[{SIGNS}]+|[^{SIGNS}{SPACE}]+)|{SPACE}+")
+UNIT = re.compile(f" *(?:[^{SIGNS} ]+|[{SIGNS}]+)| +")
 NEVER = 0xFFFD
 
 
@@ -58,7 +63,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     pieces = tuple(model.id_to_piece(i) for i in range(model.get_piece_size()))
     normal = [i for i in range(len(pieces)) if not (
         model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    if mixed := [pieces[i] for i in normal if UNIT.fullmatch(pieces[i]) is None]:
+    if mixed := [pieces[i] for i in normal if UNIT.fullmatch(pieces[i].replace(SPACE, " ")) is None]:
         raise ValueError(f"pieces such as {mixed[0]!r} cross the borders at which texts are cut")
     rank_of_score = {x: k for k, x in enumerate(sorted({-model.get_score(i) for i in normal}), 1)}
     if len(rank_of_score) >= 0xD800:
@@ -88,81 +93,75 @@ def merge_history(piece: str, ranks: dict[str, int]) -> str:
         symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
 
 
+def units(text: str) -> list[str]:
+    """Cut a text where no piece can cross; a space is put in front, as the library does."""
+    return UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Rows ``(pack, doc_ids, texts)`` of about ``CHARS_A_PACK`` characters, compressed."""
+    """Rows ``(pack, doc_ids, lengths, places, words)`` of about ``CHARS_A_PACK`` characters.
+
+    ``words`` are the distinct units of the pack. ``places`` spells all its texts as places in
+    that list, and ``lengths`` says how many of them each text has.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def packed(ids: list, texts: list[str]) -> pa.RecordBatch:
-        data = pa.table({"text": texts}).to_batches()[0].serialize().to_pybytes()
-        blob = zstandard.ZstdCompressor(level=3).compress(data)
-        return pa.RecordBatch.from_pydict({"pack": [f"{xxhash.xxh3_128_hexdigest(blob)}{ids[0]}"],
-                                           "doc_ids": [ids], "texts": [blob]})
+    def packed(ids: list, texts: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
+        by_byte = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes()
+        blob = zstandard.ZstdCompressor(level=3).compress(by_byte)
+        return pa.RecordBatch.from_pydict({
+            "pack": [f"{xxhash.xxh3_128_hexdigest(blob)}{ids[0]}"], "doc_ids": [ids],
+            "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())), "places": [blob],
+            "words": pa.array([[w.replace(" ", SPACE) for w in words]], pa.list_(pa.string()))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
+        ids, texts, size, place = [], [], 0, defaultdict(count().__next__)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
-                texts.append(text or "")
-                size += len(texts[-1])
+                texts.append(np.array([place[word] for word in units(text or "")], "<u4"))
+                size += len(text or "")
                 if size >= CHARS_A_PACK:
-                    yield packed(ids, texts)
-                    ids, texts, size = [], [], 0
+                    yield packed(ids, texts, list(place))
+                    ids, texts, size, place = [], [], 0, defaultdict(count().__next__)
         if ids:
-            yield packed(ids, texts)
+            yield packed(ids, texts, list(place))
 
     return docs.select("doc_id", "text").mapInArrow(
-        pack, f"pack string, doc_ids array<{kind}>, texts binary").repartition("pack")
-
-
-def unpack_texts(blob: bytes) -> list[str]:
-    data = zstandard.ZstdDecompressor().decompress(blob)
-    schema = pa.schema([("text", pa.string())])
-    return pa.ipc.read_record_batch(pa.py_buffer(data), schema).column(0).to_pylist()
+        pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, words array<string>")
 
 
-def units(text: str) -> list[str]:
-    """Cut a text where no piece can cross; a space is put in front, as the library does."""
-    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def words_of_packs(packs: DataFrame) -> DataFrame:
-    """The distinct units of each pack."""
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pack, blob in zip(batch.column("pack").to_pylist(), batch.column("texts").to_pylist()):
-                found = list(set().union(*map(units, unpack_texts(blob))))
-                for at in range(0, len(found), 50_000):
-                    part = found[at:at + 50_000]
-                    yield pa.RecordBatch.from_pydict({"pack": [pack] * len(part), "word": part})
+def unpack_places(blob: bytes) -> np.ndarray:
+    by_byte = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    return np.ascontiguousarray(by_byte.reshape(4, -1).T).view("<u4").ravel()
 
-    return packs.mapInArrow(distinct, "pack string, word string")
 
+def best_path(edges: Column) -> Column:
+    """For each end position in a lattice, the last edge on the best path to it.
 
-def best_path(incoming: Column) -> Column:
-    """For each end position in a lattice, the last piece on the best path to it.
-
-    ``incoming`` has, for each end position from 1, the structs ``(width, id, rank, history)`` of the
-    edges that end there.
+    ``edges`` are structs ``(end, start, id, rank, history)`` in that order, so the longest edge to
+    each end is tried first.
     """
-    def crossed(before: Column, at: Column, edge: Column, end: Column) -> Column:
+    def crossed(before: Column, edge: Column, merged: Column) -> Column:
         """Does a merge join an end of the piece before to a start of this one?"""
-        def crosses(other: Column, stop: Column) -> Column:
-            left, right = other["width"] - (stop - at), stop - at
-            return ((left > 0) & (left <= before["width"])
-                    & (other["rank"] < F.ascii(F.substring(before["history"], before["width"] + left, F.lit(1))))
-                    & (other["rank"] <= F.ascii(F.substring(edge["history"], right, F.lit(1)))))
+        width = before["end"] - before["start"]
+        return F.exists(merged, lambda other: (
+            (other["start"] < edge["start"]) & (other["end"] > edge["start"])
+            & (other["end"] <= edge["end"]) & (other["start"] >= before["start"])
+            & (other["rank"] < F.ascii(F.substring(
+                before["history"], width + edge["start"] - other["start"], F.lit(1))))
+            & (other["rank"] <= F.ascii(F.substring(edge["history"], other["end"] - edge["start"], F.lit(1))))))
 
-        return F.exists(F.sequence(at + 1, end), lambda stop: F.exists(
-            F.get(incoming, stop - 1), lambda other: crosses(other, stop)))
+    def fold(merged: Column) -> Column:
+        def step(path: Column, edge: Column) -> Column:
+            fits = (edge["end"] > F.size(path)) & (
+                (edge["start"] == 0) | ~crossed(F.get(path, edge["start"] - 1), edge, merged))
+            return F.when(fits, F.concat(path, F.array(edge))).otherwise(path)
 
-    def step(path: Column, edges: Column) -> Column:
-        end = F.size(path) + 1
-        fits = F.filter(edges, lambda e: (e["width"] == end) | ~crossed(
-            F.get(path, end - e["width"] - 1), end - e["width"], e, end))
-        return F.concat(path, F.array(F.get(fits, F.lit(0))))
+        return F.aggregate(edges, F.array().cast(
+            "array<struct<end:int,start:int,id:int,rank:int,history:string>>"), step)
 
-    return F.aggregate(incoming, F.array().cast("array<struct<width:int,id:int,rank:int,history:string>>"), step)
+    return let(F.filter(edges, lambda edge: edge["end"] - edge["start"] > 1), fold)
 
 
 def ids_on_path(path: Column) -> Column:
@@ -170,7 +169,7 @@ def ids_on_path(path: Column) -> Column:
     def step(state: Column, end: Column) -> Column:
         last = F.get(path, end - 1)
         return F.when(end == state["at"], F.struct(
-            (end - last["width"]).alias("at"), F.concat(F.array(last["id"]), state["ids"]).alias("ids"))).otherwise(state)
+            last["start"].alias("at"), F.concat(F.array(last["id"]), state["ids"]).alias("ids"))).otherwise(state)
 
     start = F.struct(F.size(path).alias("at"), F.array().cast("array<int>").alias("ids"))
     return F.aggregate(F.sequence(F.size(path), F.lit(1), F.lit(-1)), start, step)["ids"]
@@ -184,55 +183,64 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "piece string, id int, rank int, history string")
     substrings = (words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
                   .select("word", "end", F.explode(F.sequence(
-                      F.lit(1), F.least(F.lit(vocabulary.longest), F.col("end")))).alias("width"))
-                  .withColumn("piece", F.expr("substring(word, end - width + 1, width)")))
+                      F.greatest(F.lit(0), F.col("end") - vocabulary.longest), F.col("end") - 1)).alias("start"))
+                  .withColumn("piece", F.expr("substring(word, start + 1, end - start)")))
     edges = (substrings.join(F.broadcast(pieces), "piece", "left")  # the vocabulary bounds this table
-             .where("id IS NOT NULL OR width = 1")
-             .select("word", "end", F.struct("width", F.coalesce("id", -1 - F.ascii("piece")).alias("id"), F.coalesce("rank", F.lit(0)).alias("rank"), F.coalesce(
-                 "history", F.lit(chr(NEVER) * 2)).alias("history")).alias("edge")))
-    lattices = (edges.groupBy("word", "end").agg(F.collect_list("edge").alias("edges"))
-                .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("nodes"))
-                .select("word", F.col("nodes.edges").alias("incoming")))
-    paths = lattices.select("word", best_path(F.col("incoming")).alias("path"))
+             .where("id IS NOT NULL OR end - start = 1")
+             .select("word", F.struct(
+                 "end", "start", F.coalesce("id", -1 - F.ascii("piece")).alias("id"),
+                 F.coalesce("rank", F.lit(0)).alias("rank"),
+                 F.coalesce("history", F.lit(chr(NEVER) * 2)).alias("history")).alias("edge")))
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+    paths = lattices.select("word", best_path(F.col("edges")).alias("path"))
     return paths.select("word", ids_on_path(F.col("path")).alias("ids"))
 
 
+def with_bytes(ids: np.ndarray, starts: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each character that is no piece by the pieces of its bytes; ``starts`` moves along."""
+    unknown = ids < 0
+    if not unknown.any():
+        return ids, starts
+    spelled = [chr(-1 - i).encode() for i in ids[unknown].tolist()]
+    width = np.ones(len(ids), np.int64)
+    width[unknown] = [len(s) for s in spelled]
+    longer = np.repeat(ids, width)
+    longer[longer < 0] = first_byte + np.frombuffer(b"".join(spelled), np.uint8).astype(np.int32)
+    return longer, np.concatenate(([0], np.cumsum(width)))[starts]
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and piece ``ids`` of every document, equal to the library's own encoding."""
     vocabulary = load_vocabulary(model_file)
-    packs = pack_texts(docs)
-    wanted = words_of_packs(packs)
+    packs = pack_texts(docs).checkpoint()
+    wanted = packs.select("pack", F.posexplode("words").alias("place", "word"))
     # A word's lattice takes far more room than the word, so words need more partitions than others.
     spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = wanted.select("word").repartition(spread, "word").distinct()
-    encoded = wanted.join(encode_words(words, vocabulary), "word")
+    encoded = wanted.join(encode_words(words, vocabulary), "word").select(
+        F.col("pack").alias("of_pack"), "place", "ids")
     first_byte = vocabulary.first_byte
 
-    def of_word(ids: np.ndarray) -> bytes:
-        if ids.min() < 0:
-            ids = np.array([x for i in ids.tolist() for x in (
-                [i] if i >= 0 else [first_byte + b for b in chr(-1 - i).encode()])], np.int32)
-        return ids.tobytes()
-
     def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = {}
-        for batch in words.to_batches():
-            ids = batch.column("ids")
-            starts = ids.offsets.to_numpy() - ids.offsets[0].as_py()
-            parts = np.split(ids.flatten().to_numpy(), starts[1:-1])
-            known.update(zip(batch.column("word").to_pylist(), map(of_word, parts)))
-        doc_ids, flat, ends = [], [], [0]
-        for pack_ids, blob in zip(texts["doc_ids"].to_pylist(), texts["texts"].to_pylist()):
-            doc_ids += pack_ids
-            for text in unpack_texts(blob):
-                flat.append(b"".join(map(known.__getitem__, units(text))))
-                ends.append(ends[-1] + len(flat[-1]) // 4)
-        values = pa.array(np.frombuffer(b"".join(flat), np.int32))
-        return pa.table({"doc_id": pa.array(doc_ids, texts.schema.field("doc_ids").type.value_type),
-                         "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)})
+        """Put the ids of each word where the texts of a pack have it."""
+        words = words.sort_by("place").combine_chunks()
+        found = words["ids"].combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
+        ids, starts = with_bytes(found.flatten().to_numpy(), np.concatenate(
+            ([0], np.cumsum(found.value_lengths().to_numpy()))).astype(np.int64), first_byte)
+        rows = []
+        for doc_ids, lengths, blob in zip(*(texts[c].to_pylist() for c in ("doc_ids", "lengths", "places"))):
+            places = unpack_places(blob)
+            width = np.diff(starts)[places]
+            ends = np.concatenate(([0], np.cumsum(width)))
+            source = np.repeat(starts[places] - ends[:-1], width) + np.arange(ends[-1])
+            borders = ends[np.concatenate(([0], np.cumsum(lengths)))]
+            rows.append(pa.table({
+                "doc_id": pa.array(doc_ids, texts.schema.field("doc_ids").type.value_type),
+                "ids": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids[source], pa.int32()))}))
+        return pa.concat_tables(rows)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packs.groupBy("pack").cogroup(encoded.groupBy("pack")).applyInArrow(
+    return packs.drop("words").groupBy("pack").cogroup(encoded.groupBy("of_pack")).applyInArrow(
         encode, f"doc_id {kind}, ids array<int>")
 
 
