@@ -35,6 +35,8 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # plain words before white space or common punctuation, other runs, and white space.
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 WORDS = re.compile(f" ?[{LETTERS}]+(?=[{SPACES}.,;:!?*%$#&|()\"]|\\Z)| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+PLAIN = re.compile(f" [{LETTERS}]+")
+WORDS_A_CALL = 1000
 
 
 class WordEncoder:
@@ -44,15 +46,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has one sign a byte
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def learn(self, new: set[str]) -> None:
+        """Encode words. Plain ones that start with a space share calls, which cost more than short words."""
+        plain = [word for word in new if PLAIN.fullmatch(word)]
+        groups = [plain[at:at + WORDS_A_CALL] for at in range(0, len(plain), WORDS_A_CALL)]
+        groups += [[word] for word in new.difference(plain)]
+        found = self.tokenizer.encode_batch_fast(["".join(group) for group in groups], add_special_tokens=False)
+        for group, x in zip(groups, found):
+            ids = np.array(x.ids, "<u4")
+            if len(group) == 1:
+                self.known[group[0]] = ids.tobytes()
+                continue
+            word_ends = np.cumsum([len(word.encode()) for word in group])
+            cuts = 4 * (np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1)
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, cuts.tolist()):
+                self.known[word], start = data[start:end], end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [WORDS.findall(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+        self.learn(set().union(*words).difference(self.known))
         return [b"".join(map(self.known.__getitem__, row)) for row in words]
 
 
