@@ -27,6 +27,15 @@ def test_equal_to_the_library(spark, tables_tiny):
         str((i, library.encode(t or ""), t or "")) for i, t, _ in rows)
 
 
+def test_alike_packs_keep_their_own_words(spark):
+    """Texts of the same shape under null or repeated ids, each in a partition of its own."""
+    rows = [(None, "ab cd"), (None, "ef gh"), (7, "mill town"), (7, "river bridge"), (7, "river bridge")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    library = SentencePieceProcessor(model_file=MODEL)
+    got = piece_encoding.encode_texts(docs, MODEL).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(str((i, library.encode(t))) for i, t in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert piece_encoding.encode_texts(docs, MODEL).count() == 0

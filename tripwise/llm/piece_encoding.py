@@ -28,8 +28,8 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -102,19 +102,21 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     """Rows ``(pack, doc_ids, lengths, places, words)`` of about ``CHARS_A_PACK`` characters.
 
     ``words`` are the distinct units of the pack. ``places`` spells all its texts as places in
-    that list, and ``lengths`` says how many of them each text has.
+    that list, and ``lengths`` says how many of them each text has. Packs are numbered within their
+    partition, so no two share a name; keep the rows before reading them twice.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def packed(ids: list, texts: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
+    def packed(number: int, ids: list, texts: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
         by_byte = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes()
         blob = zstandard.ZstdCompressor(level=3).compress(by_byte)
         return pa.RecordBatch.from_pydict({
-            "pack": [f"{xxhash.xxh3_128_hexdigest(blob)}{ids[0]}"], "doc_ids": [ids],
+            "pack": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": [ids],
             "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())), "places": [blob],
             "words": pa.array([[w.replace(" ", SPACE) for w in words]], pa.list_(pa.string()))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
         ids, texts, size, place = [], [], 0, defaultdict(count().__next__)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -122,10 +124,10 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 texts.append(np.array([place[word] for word in units(text or "")], "<u4"))
                 size += len(text or "")
                 if size >= CHARS_A_PACK:
-                    yield packed(ids, texts, list(place))
+                    yield packed(next(numbers), ids, texts, list(place))
                     ids, texts, size, place = [], [], 0, defaultdict(count().__next__)
         if ids:
-            yield packed(ids, texts, list(place))
+            yield packed(next(numbers), ids, texts, list(place))
 
     return docs.select("doc_id", "text").mapInArrow(
         pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, words array<string>")
