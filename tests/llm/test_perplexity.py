@@ -1,4 +1,4 @@
-"""The joined Kneser-Ney tables against a recursive definition, and held-out documents."""
+"""The joined Kneser-Ney weights against a recursive definition, and held-out documents."""
 
 from __future__ import annotations
 
@@ -11,15 +11,15 @@ import pytest
 from tripwise.llm import perplexity as px
 
 
-def slow_chance(grams, gram):
-    """Modified Kneser-Ney chance of the last sign of ``gram`` (a tuple), defined recursively."""
+def slow_chance(grams):
+    """Modified Kneser-Ney chance of the last word of a tuple, defined recursively."""
     levels = {px.ORDER: Counter(grams)}
     for width in range(px.ORDER - 1, 0, -1):
         levels[width] = Counter(g[1:] for g in levels[width + 1])
 
     def chance(g):
         if not g:
-            return 1 / 32
+            return 1 / (len(levels[1]) + 1)
         counts = levels[len(g)]
         n = [0, *(sum(v == k for v in counts.values()) for k in (1, 2, 3, 4))]
         y = n[1] / max(1, n[1] + 2 * n[2])
@@ -31,20 +31,34 @@ def slow_chance(grams, gram):
         own = counts[g] - d[min(counts[g], 3) - 1] if counts[g] else 0
         return own / total + sum(d[min(v, 3) - 1] for v in same.values()) / total * chance(g[1:])
 
-    return chance(gram)
+    return chance
 
 
-def test_tables_follow_the_definition(spark):
-    text = "the mill of the town, the river 12 AND the bridge; a mill and the rest of it " * 3 + "é"
-    docs = spark.createDataFrame([("x", text), ("y", "zz"), ("x", None)], "lang string, text string")
-    tables = px.train(docs)
-    assert set(tables) == {"x"}
-    chances = 2.0 ** -tables["x"].astype(float)
-    assert np.allclose(chances.reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
-    split = lambda g: tuple(int(g) >> 5 * k & 31 for k in (3, 2, 1, 0))
-    grams = [split(g) for g in px.ngrams(text)]
-    for g in [*px.ngrams(text)[:40], 0, 12345, 99_999]:
-        assert chances[g] == pytest.approx(slow_chance(grams, split(g)), rel=1e-3)
+def trigrams(text):
+    words = ["<", "<", *px.WORD.findall(text), ">"]
+    return list(zip(words, words[1:], words[2:]))
+
+
+def test_joined_weights_follow_the_definition(spark):
+    trained = "the mill of the town, the river 12 AND the bridge; a mill and the rest of it " * 3 + "é"
+    texts = [trained, "the mill of the river", "river the of mill the", "город и река", "the", trained, "the mill of the river"]
+    docs = spark.createDataFrame([(i, "x", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    got = px.mean_bits(docs, *px.train(docs.where("doc_id = 0"))).collect()
+    chance = slow_chance(trigrams(trained))
+    assert len(got) == len(texts)
+    for row in got:
+        bits = [b for b in row.bits if b is not None]
+        assert bits == [pytest.approx(-np.mean([np.log2(chance(g)) for g in trigrams(texts[row.doc_id])]), rel=1e-5)]
+
+
+def test_order_and_other_scripts_matter(spark):
+    """Shuffled words and unknown words of a non-Latin script are less likely than known text."""
+    known = "мельница у реки была построена в год большого наводнения"
+    rows = [(i, "ru", f"{known} {i}") for i in range(20)]
+    rows += [(100, "ru", known), (101, "ru", " ".join(sorted(known.split()))), (102, "ru", "щука жук"), (103, "ru", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    of = {r.doc_id: r.perplexity for r in px.judge_perplexity(docs, docs.where("doc_id < 20")).collect()}
+    assert of[100] * 3 < min(of[101], of[102]) and of[103] is None
 
 
 def test_held_out_documents(spark, tables_small):

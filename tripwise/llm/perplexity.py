@@ -1,164 +1,215 @@
 """Quality of texts by the perplexity of a language model trained on trusted documents.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing over
-characters, one for each language. Characters are mapped to 32 signs, so an n-gram is a
-small number and a model is a table of at most 32**4 probabilities however large the
-corpus. Its counts are taken over all trusted documents by sharded counts and joins. Within
-each language, documents above a high quantile of the trusted documents' perplexity are
-rejected.
-
-Null texts count as empty; texts too short for an n-gram have no perplexity and are kept.
+The model is an interpolated n-gram model with modified Kneser-Ney smoothing over words and
+signs, one for each language. It keeps every n-gram of the trusted documents, so it grows with them and
+stays a table that is spread over the cluster. The logarithm of a text's chance is a sum over
+its n-grams: each adds what it is worth beyond the shorter n-gram, and what it leaves to
+shorter ones as a context. So texts are scored by one join of their counted n-grams.
+
+A model knows its own training texts too well to set a limit by them. The trusted texts are therefore
+dealt into two halves with a model each. A trusted text is scored by the model of the other half, any
+other text by the mean of both.
+
+Null texts count as empty; texts without a word have no perplexity and are kept.
 A null language counts as the language "". Every row gives one row.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER, SIGN_BITS = 4, 5
-MASKS = [(1 << SIGN_BITS * n) - 1 for n in range(ORDER + 1)]
-
-
-def _sign_of_code_point() -> np.ndarray:
-    """0 white space, 1-26 letters, 27 other letters, 28 capitals, 29 digits, 30 punctuation, 31 the rest."""
-    signs = np.full(0x250, 31, np.uint8)
-    signs[[*range(9, 14), 32]] = 0
-    for code in range(0x250):
-        char = chr(code)
-        if char.isalpha():
-            signs[code] = 28 if char.isupper() else 1 + code - ord("a") if char.isascii() else 27
-        elif char.isdigit():
-            signs[code] = 29
-        elif char in ".,;:'\"?!()-":
-            signs[code] = 30
-    return signs
-
-
-SIGNS = _sign_of_code_point()
-
-
-def ngrams(text: str) -> np.ndarray:
-    """The n-grams of a text in order, each a number of ``ORDER * SIGN_BITS`` bits."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
-    signs = SIGNS[np.minimum(codes, len(SIGNS) - 1)].astype(np.int32)
-    if len(signs) < ORDER:
-        return np.zeros(0, np.int32)
-    out = np.zeros(len(signs) - ORDER + 1, np.int32)
-    for k in range(ORDER):
-        out = out << SIGN_BITS | signs[k:len(signs) - ORDER + 1 + k]
+ORDER = 3
+TURN = 21  # bits by which a word's hash is turned for each word after it
+WORD = re.compile(r"\w+|[^\w\s]")
+START, END = "\n<", "\n>"  # no word holds a line break
+WORDS_KEPT, ROWS_A_BATCH = 1_000_000, 500_000
+
+
+def text_key() -> Column:
+    return F.xxhash64("lang", "text")
+
+
+def half_of(key: Column) -> Column:
+    """0 or 1; equal texts are in the same half."""
+    return key.bitwiseAND(F.lit(1)).cast("int")
+
+
+class WordHashes(dict):
+    """Hashes of the words of one language, each worked out when first asked for."""
+
+    def __init__(self, lang: str):
+        super().__init__()
+        self.seed = xxhash.xxh3_64_intdigest(lang)
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"), self.seed)
+        return value
+
+
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    """Hashes of the words of a text between ``ORDER - 1`` start marks and an end mark."""
+    words = [START] * (ORDER - 1) + WORD.findall(text) + [END]
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
+def ngrams(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all n-grams of a width; ``ngram`` gives the same for columns."""
+    out = words[width - 1:].copy()
+    for back in range(1, width):
+        word = words[width - 1 - back:len(words) - back]
+        out ^= word << np.uint64(TURN * back) | word >> np.uint64(64 - TURN * back)
+    return out
+
+
+def ngram(words: list[str]) -> Column:
+    out = F.col(words[-1])
+    for back, word in enumerate(reversed(words[:-1]), 1):
+        out = out.bitwiseXOR(F.shiftleft(word, TURN * back).bitwiseOR(F.shiftrightunsigned(word, 64 - TURN * back)))
     return out
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``lang``, ``gram`` and ``n`` over all documents; each task counts its own share first."""
+    """``lang``, ``half``, the words ``w0``, ``w1``... of each longest n-gram, and its count ``n``."""
+    names = [f"w{i}" for i in range(ORDER)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        hashes: dict[str, WordHashes] = {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if lang not in totals:
-                    totals[lang] = np.zeros(MASKS[ORDER] + 1, np.int64)
-                grams, n = np.unique(ngrams(text or ""), return_counts=True)
-                totals[lang][grams] += n
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(total[seen])],
-                names=["lang", "gram", "n"])
-
-    return (docs.select("lang", "text").mapInArrow(count, "lang string, gram int, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-
-
-def kneser_ney(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney probabilities, as joins of the counts of all orders.
-
-    Returns ``lang``, ``width``, ``gram``, ``own`` (the discounted share of a gram in its context)
-    and ``rest`` (the weight that its context leaves to shorter grams). Below the highest
-    order, a gram counts once for each different sign before it.
-    """
-    levels = []
-    for width in range(ORDER, 0, -1):
-        levels.append(counts.withColumn("width", F.lit(width)))
-        counts = counts.groupBy("lang", F.col("gram").bitwiseAND(F.lit(MASKS[width - 1])).alias("gram")).agg(
-            F.count("*").alias("n"))
-    grams = levels[0]
-    for level in levels[1:]:
-        grams = grams.unionByName(level)
-    often = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in range(1, 5)]
-    of_counts = grams.groupBy("lang", "width").agg(*often)
+            for lang, text, half in zip(*(c.to_pylist() for c in batch.columns)):
+                words = word_hashes(text or "", hashes.setdefault(lang, WordHashes(lang)))
+                _, first, n = np.unique(ngrams(words, ORDER), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int32))),
+                     pa.array(np.full(len(n), half, np.int32)),
+                     *(pa.array(words[first + i].view(np.int64)) for i in range(ORDER)), pa.array(n)],
+                    names=["lang", "half", *names, "n"])
+
+    columns = ", ".join(f"{w} long" for w in names)
+    return (docs.select("lang", "text", half_of(text_key())).mapInArrow(count, f"lang string, half int, {columns}, n long")
+            .groupBy("lang", "half", *names).agg(F.sum("n").alias("n")))
+
+
+def discounted(level: DataFrame) -> DataFrame:
+    """Add the ``discount`` of each n-gram by its count, and the number ``size`` of n-grams of its model."""
+    often = [F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]
     base = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1))
-    discounts = of_counts.select("lang", "width", *[F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), F.coalesce(
-        k - (k + 1) * base * F.col(f"n{k + 1}") / F.nullif(F.col(f"n{k}"), F.lit(0)), F.lit(k / 2)))).alias(f"d{k}")
+    discounts = level.groupBy("lang", "half").agg(F.count("*").alias("size"), *often).select("lang", "half", "size", *[
+        F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), F.coalesce(
+            k - (k + 1) * base * F.col(f"n{k + 1}") / F.nullif(F.col(f"n{k}"), F.lit(0)), F.lit(k / 2)))).alias(f"d{k}")
         for k in (1, 2, 3)])
     discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    cut = grams.join(discounts, ["lang", "width"]).select(
-        "lang", "width", "gram", "n", discount.alias("discount"), F.shiftright("gram", SIGN_BITS).alias("context"))
-    contexts = cut.groupBy("lang", "width", "context").agg(
-        F.sum("n").alias("total"), F.sum("discount").alias("left"))
-    return cut.join(contexts, ["lang", "width", "context"]).select(
-        "lang", "width", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("own"),
-        (F.col("left") / F.col("total")).alias("rest"))
-
-
-def cost_tables(model: pd.DataFrame) -> dict[str, np.ndarray]:
-    """For each language, the bits that every possible n-gram costs."""
-    tables = {}
-    for lang, rows in model.groupby("lang"):
-        chance = np.full(1, 1 / (1 << SIGN_BITS))
-        for width in range(1, ORDER + 1):
-            of_width = rows[rows["width"] == width]
-            grams = of_width["gram"].to_numpy()
-            own, rest = np.zeros(MASKS[width] + 1), np.ones(MASKS[width - 1] + 1)
-            own[grams] = of_width["own"]
-            rest[grams >> SIGN_BITS] = of_width["rest"]
-            shorter = chance[np.arange(MASKS[width] + 1) & MASKS[width - 1]]
-            chance = own + np.repeat(rest, 1 << SIGN_BITS) * shorter
-        tables[lang] = -np.log2(chance).astype(np.float32)
-    return tables
-
-
-def train(trusted_docs: DataFrame) -> dict[str, np.ndarray]:
-    """Cost tables of all languages in the trusted documents."""
-    counts = count_ngrams(trusted_docs).checkpoint()  # read by every level of the model
-    return cost_tables(kneser_ney(counts).toPandas())  # bounded by the number of signs
-
-
-def perplexities(docs: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` per character; null for short texts and unknown languages."""
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = []
-            for lang, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                grams, table = ngrams(text or ""), shared.value.get(lang)
-                values.append(None if table is None or not len(grams) else float(
-                    2 ** table[grams].mean(dtype=np.float64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(values, pa.float64())], names=["doc_id", "lang", "perplexity"])
+    return level.join(F.broadcast(discounts), ["lang", "half"]).select(level["*"], "size", discount.alias("discount"))
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(score, f"doc_id {kind}, lang string, perplexity double")
+def train(trusted_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The models: ``gram`` and its ``weights``; for each ``lang`` the weights ``unseen`` of any word.
+
+    Weights are binary logarithms, one for the model of each half; a half without texts has null in
+    ``unseen``. Below the highest order, an n-gram counts once for each different word before it.
+    """
+    names = [f"w{i}" for i in range(ORDER)]
+    level = count_ngrams(trusted_docs).checkpoint()  # read by every level of the model
+    levels = [level]
+    for i in range(1, ORDER):
+        level = level.groupBy("lang", "half", *names[i:]).agg(F.count("*").alias("n"))
+        levels.append(level)
+
+    share = (F.col("n") - F.col("discount")) / F.col("total")
+    words = discounted(levels[-1])
+    totals = words.groupBy("lang", "half").agg(F.sum("n").alias("total"), (
+        F.sum("discount") / F.sum("n") / (F.first("size") + 1)).alias("least"))
+    chances = words.join(F.broadcast(totals), ["lang", "half"]).select(
+        "half", F.col(names[-1]).alias("gram"), (share + F.col("least")).alias("chance"),
+        F.log2(1 + share / F.col("least")).alias("weight"))
+    weights = chances.drop("chance")
+    for i in range(ORDER - 2, -1, -1):
+        grams = discounted(levels[i]).select(
+            "half", ngram(names[i:]).alias("gram"), ngram(names[i:-1]).alias("context"),
+            ngram(names[i + 1:]).alias("shorter"), "n", "discount")
+        contexts = grams.groupBy("half", "context").agg(
+            F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
+        left = F.col("rest") * F.col("chance")
+        longer = (grams.join(contexts, ["half", "context"])
+                  .join(chances.select("half", F.col("gram").alias("shorter"), "chance"), ["half", "shorter"])
+                  .select("half", "gram", (share + left).alias("chance"), F.log2(1 + share / left).alias("weight")))
+        weights = weights.unionByName(longer.drop("chance")).unionByName(
+            contexts.select("half", F.col("context").alias("gram"), F.log2("rest").alias("weight")))
+        chances = longer
+
+    def by_half(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("half") == half, value)) for half in (0, 1)])
+
+    return (weights.groupBy("gram").agg(by_half(F.col("weight")).alias("weights")),
+            totals.groupBy("lang").agg(by_half(F.log2("least")).alias("unseen")))
+
+
+def text_ngrams(docs: DataFrame) -> DataFrame:
+    """``key`` of each text, its n-grams of all widths, and how often each stands there for a word of the text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes: dict[str, WordHashes] = {}
+        ready, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            keys, grams, shares = map(np.concatenate, zip(*ready))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(grams.view(np.int64)), pa.array(shares)], names=["key", "gram", "share"])
+
+        for batch in batches:
+            for lang, text, key in zip(*(c.to_pylist() for c in batch.columns)):
+                words = word_hashes(text or "", hashes.setdefault(lang, WordHashes(lang)))
+                # Before the first word, each width has one start mark or run of them as a context.
+                grams, n = np.unique(np.concatenate([
+                    ngrams(words[ORDER - 1 - min(width, ORDER - 1):], width) for width in range(1, ORDER + 1)]),
+                    return_counts=True)
+                ready.append((np.full(len(n), key, np.int64), grams, (n / (len(words) - ORDER + 1)).astype(np.float32)))
+                size += len(n)
+                if size >= ROWS_A_BATCH:
+                    yield rows()
+                    ready, size = [], 0
+        if ready:
+            yield rows()
+
+    return docs.select("lang", "text", text_key()).mapInArrow(count, "key long, gram long, share float")
+
+
+def mean_bits(docs: DataFrame, model: DataFrame, languages: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``half`` and the ``bits`` a word by each half's model, null where there is none."""
+    known = docs.join(F.broadcast(languages), "lang", "left_semi").where(r"text RLIKE '\\S'")
+    copies = known.groupBy(text_key().alias("key")).agg(F.count("*").alias("copies"))
+    sums = text_ngrams(known).join(model, "gram").groupBy("key").agg(*[
+        F.sum(F.col("share") * F.col("weights")[half]).alias(f"sum{half}") for half in (0, 1)])
+    bits = [-F.col("unseen")[half] - F.coalesce(f"sum{half}", F.lit(0.0)) / F.col("copies") for half in (0, 1)]
+    return (docs.select("doc_id", "lang", text_key().alias("key"))
+            .join(copies.join(sums, "key", "left"), "key", "left").join(F.broadcast(languages), "lang", "left")
+            .select("doc_id", "lang", half_of(F.col("key")).alias("half"), F.array(*bits).alias("bits")))
 
 
 def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = 0.99,
                      slack: float = 1.8) -> DataFrame:
-    """Perplexity of every document, and whether it is about as low as that of trusted text.
+    """Perplexity a word of every document, and whether it is about as low as that of trusted text.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``kept``. The limit of a language is
-    ``slack`` times the ``quantile`` of its trusted documents. Documents of a language without
-    trusted documents are kept.
+    ``slack`` times the ``quantile`` of its trusted documents. Documents of a language with fewer than
+    two different trusted texts may have no limit, and are then kept.
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     trusted = trusted_ids.select("doc_id").distinct()
-    scored = perplexities(texts, train(texts.join(trusted, "doc_id", "left_semi"))).checkpoint()
-    limits = scored.join(trusted, "doc_id", "left_semi").groupBy("lang").agg(
+    bits = mean_bits(texts, *train(texts.join(trusted, "doc_id", "left_semi")))
+    other, both = F.get("bits", 1 - F.col("half")), [F.col("bits")[half] for half in (0, 1)]
+    mean = (F.coalesce(*both) + F.coalesce(*reversed(both))) / 2
+    scored = bits.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "lang", "trusted", F.pow(F.lit(2.0), F.when(F.col("trusted"), other).otherwise(mean)).alias("perplexity")
+    ).checkpoint()
+    limits = scored.where("trusted").groupBy("lang").agg(
         (slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("limit"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "limit",
