@@ -71,7 +71,7 @@ def test_held_out_documents(spark, tables_small):
                       " WHERE doc_id % 2 = 1 AND n_chars > 300").fetchall()
     good = [kept[i] for i, q in rows if q]
     poor = [kept[i] for i, q in rows if not q]
-    assert np.mean(good) > 0.97 and np.mean(poor) < 0.5
+    assert np.mean(good) > 0.97 and np.mean(poor) < 0.1
 
 
 def test_odd_rows(spark):

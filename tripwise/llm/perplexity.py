@@ -193,12 +193,11 @@ def mean_bits(docs: DataFrame, model: DataFrame, languages: DataFrame) -> DataFr
             .select("doc_id", "lang", half_of(F.col("key")).alias("half"), F.array(*bits).alias("bits")))
 
 
-def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = 0.99,
-                     slack: float = 1.8) -> DataFrame:
+def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = 0.99) -> DataFrame:
     """Perplexity a word of every document, and whether it is about as low as that of trusted text.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``limit`` and ``kept``. The limit of a language is
-    ``slack`` times the ``quantile`` of its trusted documents. Documents of a language with fewer than
+    the ``quantile`` of its trusted documents. Documents of a language with fewer than
     two different trusted texts may have no limit, and are then kept.
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
@@ -210,7 +209,7 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, *, quantile: float
         "doc_id", "lang", "trusted", F.pow(F.lit(2.0), F.when(F.col("trusted"), other).otherwise(mean)).alias("perplexity")
     ).checkpoint()
     limits = scored.where("trusted").groupBy("lang").agg(
-        (slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("limit"))
+        F.percentile_approx("perplexity", quantile, 10_000).alias("limit"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "limit",
         F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept"))
