@@ -16,6 +16,9 @@ CASES = [
     (f"<div id=menu><a>A</a></div><div><h2>Mill</h2><p>{PROSE}</p><p>End.</p></div><div class='cookie-notice'>{PROSE}</div>"
      f"<aside>{PROSE}</aside>", f"Mill {PROSE} End."),
     (f"<main><p>{PROSE}</p><p>cut off &am", f"{PROSE} cut off &am"),
+    (f"<main><ul><li>More</li><li><a>Mills</a></li><li><a>Rivers</a></li></ul><h2>Mill</h2><p>{PROSE} <a>See</a></p></main>",
+     f"Mill {PROSE} See"),
+    ("<article><h1>Mill</h1><p>Short.</p><p><a>Next page</a></p></article>", "Mill Short."),
     (f"<!-- {PROSE} --><article><p>a<!-- b -->c</p></article>", "ac"),
 ]
 

@@ -4,8 +4,8 @@ A page is cut into blocks of text at its block-level tags. The first pass decide
 their own: those inside menus, footers, adverts, comments and the like, and those that are
 mostly links, are boilerplate; long blocks with many stop words are text. The rest is
 undecided. The second pass gives undecided blocks the label of their nearest decided
-neighbours in the same section; where a section has none, an article counts as text and
-anything else as boilerplate.
+neighbours in the same section; where no block of a section is text for sure, an article counts as
+text and anything else as boilerplate.
 
 Null and empty pages have an empty text. Every row gives one row, repeated rows included.
 """
@@ -107,7 +107,7 @@ def blocks(page: str) -> list[Block]:
 
 def decided(block: Block) -> bool | None:
     """First pass: is the block text, boilerplate or neither for sure?"""
-    if block.boilerplate or (block.link_chars > MOST_LINKS * len(block.text) and not block.article):
+    if block.boilerplate or block.link_chars > MOST_LINKS * len(block.text):
         return False
     if len(block.text) < LONG_CHARS:
         return None
@@ -123,6 +123,7 @@ def main_text(page: str | None) -> str:
     for i, (block, label) in enumerate(zip(found, labels)):
         if label is not None and not block.boilerplate:
             anchors.setdefault(block.section, []).append(i)
+    anchors = {section: places for section, places in anchors.items() if any(labels[i] for i in places)}
     chosen = []
     nearest = {section: 0 for section in anchors}
     for i, (block, label) in enumerate(zip(found, labels)):
