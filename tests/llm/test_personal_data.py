@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def test_known_contexts_reveal_other_identifiers(spark):
     assert spans[100] == "identifier:15:32" and spans[101] == ""
 
 
+def test_assigned_secrets_and_their_contexts(spark):
+    """The keys are digests made up for the test."""
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    rows = [(i, f'log in with {"TOKEN" if i % 2 else "token"} = "{key}" for the mill') for i, key in enumerate(keys)]
+    rows += [(100, 'log in with badge "QX77-8812-KLMN" for the mill'), (101, 'the token = "x" and a token of 1912')]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in personal_data.summarise(found).collect()}
+    assert spans == {i: "secret:21:61" for i in range(40)} | {100: "identifier:19:33", 101: ""}
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([("é a@b.com, +1 555 555 0100!",), ("none",)], "text string")
     got = docs.select(personal_data.redact(F.col("text"), personal_data.format_spans(F.col("text")))).collect()

@@ -1,8 +1,9 @@
 """Personal data in texts: fixed formats, and identifiers that turn up in the same contexts.
 
 E-mail and IP addresses, payment cards and phone numbers have a format that a pattern can
-check. They seed a search for other identifiers (account numbers, keys, passwords): the
-words beside the seeds become lexical patterns, patterns and identifier-like tokens score
+check, and secrets are often assigned to a telling name (``token = "..."``). They seed a search for
+other identifiers (account numbers, keys, passwords): the words and signs beside the seeds
+become lexical patterns, patterns and identifier-like tokens score
 each other in turns, and tokens that high-scoring patterns point at are reported too.
 
 All positions count code points; ends are exclusive. Null texts count as empty.
@@ -25,6 +26,9 @@ FORMATS = {
 }
 # Cheap tests that a text must pass to hold a kind at all.
 SIGNS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
+SECRET_NAME = (r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|(?:api|access|auth|private|secret)[_-]?key)"
+               r"[\"']?[\x20\t]{0,4}(?::=|=>|[:=])[\x20\t]{0,4}[\"']")
+SECRET = rf"(?i)(?<=[\"'])(?<={SECRET_NAME})[^\"'\s]{{6,}}+(?=[\"'])"
 IDENTIFIER = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]++"
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -76,9 +80,15 @@ def format_spans(text: Column) -> Column:
     return F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(FORMATS)])
 
 
+def secret_spans(text: Column) -> Column:
+    """Quoted values that are assigned to a name such as ``token`` or ``password``."""
+    return F.when(text.rlike(f"(?i){SECRET_NAME}"), located(text, SECRET, "secret", len(FORMATS))).otherwise(
+        F.array().cast(SPAN))
+
+
 def identifier_spans(text: Column, found: Column) -> Column:
     """Tokens of 12 characters or more with two digits or more, outside the ``found`` spans."""
-    likely = F.filter(located(text, IDENTIFIER, "identifier", len(FORMATS)), lambda s: (
+    likely = F.filter(located(text, IDENTIFIER, "identifier", len(FORMATS) + 1), lambda s: (
         (F.length(s["value"]) >= 12)
         & (F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 2)
         & ~F.exists(found, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))))
@@ -86,11 +96,14 @@ def identifier_spans(text: Column, found: Column) -> Column:
 
 
 def contexts(text: Column, span: Column) -> Column:
-    """The lexical patterns of a span: the word before it and the word after it."""
-    before = F.regexp_extract(F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(
-        span["start"], F.lit(40))), r"(\S+)\s*$", 1)
-    after = F.regexp_extract(F.substring(text, span["end"] + 1, F.lit(40)), r"^\s*(\S+)", 1)
-    return F.array(F.concat(F.lit("after "), F.lower(before)), F.concat(F.lit("before "), F.lower(after)))
+    """The lexical patterns of a span: on each side the next word, and the next three words or signs."""
+    before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
+    after = F.substring(text, span["end"] + 1, F.lit(40))
+    unit = r"(?:[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s])"
+    return F.filter(F.array(*[F.concat(F.lit(side), F.lower(F.regexp_extract(near, pattern, 1))) for side, near, pattern in (
+        ("after ", before, r"(\S+)\s*$"), ("before ", after, r"^\s*(\S+)"),
+        ("after three ", before, rf"({unit}\s*{unit}\s*{unit})\s*$"),
+        ("before three ", after, rf"^\s*({unit}\s*{unit}\s*{unit})"))]), lambda pattern: ~pattern.endswith(" "))
 
 
 def trusted_identifiers(seen: DataFrame, rounds: int, least: float) -> DataFrame:
@@ -118,16 +131,17 @@ def trusted_identifiers(seen: DataFrame, rounds: int, least: float) -> DataFrame
 def find_personal_data(docs: DataFrame, *, rounds: int = 3, least: float = 0.8) -> DataFrame:
     """Find the personal data of every document.
 
-    Returns ``doc_id``, ``text_hash``, ``base`` (spans of the fixed formats) and ``spans`` (those
-    and the discovered identifiers) for every row, repeated rows included.
+    Returns ``doc_id``, ``text_hash``, ``base`` (spans of the fixed formats) and ``spans`` (those,
+    assigned secrets and the discovered identifiers) for every row, repeated rows included.
     """
     text = F.coalesce("text", F.lit(""))
     marked = (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
               .withColumn("base", format_spans(F.col("text")))
-              .withColumn("likely", identifier_spans(F.col("text"), F.col("base")))
-              .select("doc_id", "text_hash", "base", "likely", F.transform(
-                  F.concat("base", "likely"), lambda s: F.struct(
-                      s["value"].alias("value"), (s["rank"] < len(FORMATS)).alias("known"),
+              .withColumn("sure", F.concat("base", secret_spans(F.col("text"))))
+              .withColumn("likely", identifier_spans(F.col("text"), F.col("sure")))
+              .select("doc_id", "text_hash", "base", "sure", "likely", F.transform(
+                  F.concat("sure", "likely"), lambda s: F.struct(
+                      s["value"].alias("value"), (s["rank"] <= len(FORMATS)).alias("known"),
                       contexts(F.col("text"), s).alias("contexts"))).alias("seen"))
               .checkpoint())
     rows = marked.withColumn("row", F.monotonically_increasing_id())  # the checkpoint fixes the order
@@ -136,7 +150,7 @@ def find_personal_data(docs: DataFrame, *, rounds: int = 3, least: float = 0.8)
             .join(trusted, F.col("span.value") == F.col("value"), "left_semi")
             .groupBy("row").agg(F.collect_list("span").alias("more")))
     return rows.join(more, "row", "left").select("doc_id", "text_hash", "base", F.sort_array(F.concat(
-        "base", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
+        "sure", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
 
 
 def summarise(found: DataFrame) -> DataFrame:
