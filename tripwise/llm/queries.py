@@ -6,13 +6,24 @@ function reads its whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm import personal_data as pii
-from tripwise.llm import html_text, perplexity, piece_encoding, quality_rules, simhash, source_mixing, token_files
+from tripwise.llm import (
+    html_text,
+    minmax_dedup,
+    perplexity,
+    piece_encoding,
+    quality_rules,
+    simhash,
+    source_mixing,
+    token_files,
+    vector_codes,
+)
 from tripwise.session import new_work_dir
 
 
@@ -71,3 +82,23 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path,
                                   _tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of the shingle set and group of alike documents; the first of each group is kept."""
+    groups = minmax_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code of every embedding, its squared error, that of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    rows = coded.select("vec_id", "label", F.array_join(F.transform(
+        "codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda a, d: a + d).alias("error"))
+    path = new_work_dir(spark, "label-errors")
+    rows.groupBy("label").agg(F.sum("error").alias("label_error")).write.parquet(path)
+    labels = spark.read.parquet(path).withColumnRenamed("label", "same_label")
+    return rows.join(labels, rows["label"].eqNullSafe(labels["same_label"]), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
