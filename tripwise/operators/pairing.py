@@ -33,6 +33,12 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
 
 
+def distinct_moves(events: DataFrame) -> DataFrame:
+    """Each pick-up and return once; the rider doesn't tell events apart and is left null."""
+    moves = events.where(F.col("kind").isin("pickup", "return"))
+    return distinct_events(moves.withColumn("user_id", F.lit(None).cast("string")))
+
+
 def with_bucket(events: DataFrame, bucket_hours: int) -> DataFrame:
     hours = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("ts")
     return events.withColumn("bucket", F.floor(hours / F.lit(bucket_hours)).cast("bigint"))

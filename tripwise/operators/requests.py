@@ -1,10 +1,10 @@
 """Trips matched against report requests that are themselves data.
 
 A request gives a station, an optional side and two bounds on the trip's time key
-(``yyyyMMddHHmmss``). Requests with a side are equi-joined on the station; requests
-without one (time only) are expanded to the calendar days they cover and equi-joined
-on the trip's start date, so no request needs a nested-loop range join. The request
-table is broadcast when its size check allows.
+(``yyyyMMddHHmmss``). Each trip offers three keys, its start station, its end station and
+its start date. A request with a side asks for a station, one without (time only) for
+every calendar day it covers, so that one equi-join over one pass of the trips answers
+them all. Spark broadcasts the request table when its size check allows.
 """
 
 from __future__ import annotations
@@ -30,25 +30,15 @@ def match_requests(trips: DataFrame, requests: DataFrame) -> DataFrame:
     ts_end`` as made by ``sources.requests.valid_requests``.
     """
     keyed = _keyed(trips.select("trip_id", "start_time", "start_station_id", "end_station_id"))
-    reqs = requests.select("request_id", "station_id", "time_start", "time_end", "side",
-                           "ts_start", "ts_end")
-
-    by_start = (reqs.where(F.col("side") == "start")
-                                  .withColumnRenamed("station_id", "start_station_id"))
-    by_end = (reqs.where(F.col("side") == "end")
-                                .withColumnRenamed("station_id", "end_station_id"))
-    days = F.sequence(F.to_date("ts_start"), F.to_date("ts_end"))
-    by_day = (reqs.where(F.col("side").isNull())
-                                .select("request_id", "time_start", "time_end", "side",
-                                        F.explode(days).alias("trip_date")))
-
-    start_hits = keyed.join(by_start, "start_station_id").where(_in_bounds())
-    end_hits = keyed.join(by_end, "end_station_id").where(_in_bounds())
-    day_hits = keyed.withColumn("trip_date", F.to_date("start_time")) \
-        .join(by_day, "trip_date").where(_in_bounds())
-    cols = ["request_id", "trip_id", "side"]
-    return start_hits.select(*cols).unionByName(end_hits.select(*cols)) \
-        .unionByName(day_hits.select(*cols))
+    by_key = keyed.select("trip_id", "time_key", F.inline(F.array(
+        F.struct(F.lit("start").alias("kind"), F.col("start_station_id").alias("key")),
+        F.struct(F.lit("end").alias("kind"), F.col("end_station_id").alias("key")),
+        F.struct(F.lit("day").alias("kind"), F.to_date("start_time").cast("string").alias("key")))))
+    days = F.transform(F.sequence(F.to_date("ts_start"), F.to_date("ts_end")), lambda d: d.cast("string"))
+    asked = requests.select(
+        "request_id", "time_start", "time_end", "side", F.coalesce("side", F.lit("day")).alias("kind"),
+        F.explode(F.when(F.col("side").isNull(), days).otherwise(F.array("station_id"))).alias("key"))
+    return by_key.join(asked, ["kind", "key"]).where(_in_bounds()).select("request_id", "trip_id", "side")
 
 
 def counts_per_request(trips: DataFrame, requests: DataFrame) -> DataFrame:

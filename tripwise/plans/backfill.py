@@ -46,9 +46,9 @@ def touched_dates(deliveries: DataFrame, cutoff: dt.datetime) -> DataFrame:
 def backfill_daily_route_counts(spark: SparkSession, deliveries: DataFrame, path: str,
                                 cutoff: dt.datetime) -> None:
     """Rewrite only the touched dates of the saved counts at ``path``."""
-    touched = touched_dates(deliveries, cutoff)
+    touched = touched_dates(deliveries, cutoff).checkpoint()
     recount = daily_route_counts(current_trips(deliveries)).join(touched, "trip_date",
-                                                                 "left_semi")
+                                                                 "left_semi").checkpoint()
     cluster_for_write(recount, "trip_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("trip_date").parquet(path)
     # A touched date left without any route is emptied; dynamic overwrite skips it.

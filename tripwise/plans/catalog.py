@@ -18,14 +18,25 @@ from pyspark.sql import functions as F
 from tripwise.functions.periods import month_period, ntz_lit, period
 from tripwise.functions.route_keys import plain_route_key, route_key, split_route_key_part
 from tripwise.functions.time_keys import canonical_time_key, legacy_time_key
-from tripwise.operators import approx, counts, graph, names, pairing, quality, ranking
+from tripwise.operators import (
+    approx,
+    counts,
+    graph,
+    journeys,
+    names,
+    occupancy,
+    pairing,
+    quality,
+    ranking,
+    service_days,
+)
 from tripwise.operators.filters import for_user, from_station, in_period, to_station
 from tripwise.operators.requests import match_requests
 from tripwise.plans import jobs
-from tripwise.schemas import TRIP_FEED_COLUMNS, TRIP_LIST_COLUMNS
+from tripwise.schemas import STORED_TRIP_COLUMNS, TRIP_FEED_COLUMNS, TRIP_LIST_COLUMNS
 from tripwise.session import new_work_dir
 from tripwise.sources import reports, store
-from tripwise.sources.feed import load_current_trips, read_trip_feed
+from tripwise.sources.feed import VERSION_COLUMNS, load_current_trips, read_trip_feed
 from tripwise.sources.requests import check_requests, parse_requests, read_requests, valid_requests
 from tripwise.sources.trip_lines import (
     VALID_TRIP_COLUMNS,
@@ -470,8 +481,7 @@ def late_partition_backfill_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Save daily route counts from deliveries before July, then apply the rest."""
     from tripwise.plans.backfill import backfill_daily_route_counts, save_daily_route_counts
 
-    feed = read_trip_feed(spark, table(tables_dir, "trip_feed")).select(
-        "trip_id", "start_time", "stop_time", *ROUTE, "recorded_at")
+    feed = read_trip_feed(spark, table(tables_dir, "trip_feed")).select("trip_id", *VERSION_COLUMNS)
     path = f"{new_work_dir(spark, 'daily-routes')}/counts"
     early = feed.where(F.col("recorded_at") < ntz_lit(BACKFILL_CUTOFF))
     save_daily_route_counts(early, path)
@@ -578,3 +588,57 @@ def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     of_routes = trips.groupBy(*ROUTE).agg(
         F.count("*").alias("trips"), F.percentile_approx(seconds, [0.5, 0.9], 1000).alias("s"))
     return of_routes.select(*ROUTE, "trips", F.col("s")[0].alias("median_s"), F.col("s")[1].alias("p90_s"))
+
+
+# --- docks, riders and the long run ----------------------------------------------------
+
+def station_capacity_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles docked against capacity, per dock and hour of 2025 with a vehicle docked."""
+    events = spark.read.parquet(table(tables_dir, "dock_events"))
+    docks = spark.read.parquet(table(tables_dir, "docks"))
+    return occupancy.capacity_pressure(events, docks, YEAR)
+
+
+def long_run_vehicle_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the vehicles that each station would hold if all routes kept being ridden as now."""
+    return graph.long_run_shares(_current(spark, tables_dir, ROUTE))
+
+
+def rider_journey_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last stations of journeys, in which riders may change vehicles."""
+    return journeys.journey_routes(_current(spark, tables_dir, ["user_id", *journeys.TRIP]))
+
+
+def trips_outside_service_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ends on days when their dock was out of service."""
+    trips = _current(spark, tables_dir, ["start_time", "stop_time", *ROUTE])
+    return service_days.visits_outside_service(trips, spark.read.parquet(table(tables_dir, "dock_periods")))
+
+
+def station_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures expected at each station on each day of December, from the trips before it."""
+    from tripwise.plans.forecast import demand_forecast_job
+
+    work = new_work_dir(spark, "demand-forecast")
+    trips = _current(spark, tables_dir, ["start_time", "start_station_id"])
+    return demand_forecast_job(trips, month_period(2025, 12), f"{work}/model", f"{work}/errors")
+
+
+def rider_erasure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the trip store, then erase the rider from it and from its quarantine."""
+    from tripwise.plans.erasure import erase_rider
+
+    work = new_work_dir(spark, "erased-store")
+    jobs.trip_store_load_job(spark, table(tables_dir, "trip_csv"), f"{work}/trips", f"{work}/quarantine", f"{work}/stats")
+    erase_rider(spark, f"{work}/trips", f"{work}/quarantine", RIDER)
+    return spark.read.parquet(f"{work}/trips").select(*STORED_TRIP_COLUMNS)
+
+
+def overdue_vehicles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch dock_events as a stream for vehicles not seen again within a day of their pick-up."""
+    from tripwise.streaming.overdue import read_alerts, watch_overdue_vehicles
+    from tripwise.streaming.sources import table_source
+
+    work, ckpt = _stream_dirs(spark, "overdue-vehicles")
+    watch_overdue_vehicles(spark, table_source(tables_dir, "dock_events"), f"{work}/alerts", f"{work}/state", ckpt)
+    return read_alerts(spark, f"{work}/alerts")

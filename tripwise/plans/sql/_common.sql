@@ -3,10 +3,9 @@ cur AS (
     SELECT *, row_number() OVER (
       PARTITION BY trip_id
       ORDER BY recorded_at DESC NULLS LAST, stop_time DESC NULLS LAST,
-               end_station_id DESC NULLS LAST, board_id DESC NULLS LAST,
-               user_id DESC NULLS LAST, user_type DESC NULLS LAST, start_time DESC NULLS LAST,
-               duration_s DESC NULLS LAST, start_station_id DESC NULLS LAST,
-               start_station_name DESC NULLS LAST, end_station_name DESC NULLS LAST) AS version_
+               end_station_id DESC NULLS LAST, user_id DESC NULLS LAST, start_time DESC NULLS LAST,
+               start_station_id DESC NULLS LAST, board_id DESC NULLS LAST, user_type DESC NULLS LAST,
+               duration_s DESC NULLS LAST, start_station_name DESC NULLS LAST, end_station_name DESC NULLS LAST) AS version_
     FROM trip_feed)
   WHERE version_ = 1
 ),

@@ -2,8 +2,8 @@
 
 Every ``trip_feed`` row is a delivery; a trip may be delivered more than once, as an
 exact repeat or as a corrected version. The current trip is the delivery with the
-latest ``recorded_at``; ties go to the greatest ``stop_time``, then the greatest
-``end_station_id`` (nulls lowest).
+latest ``recorded_at``; ties go to the greatest value of the other columns in
+``VERSION_COLUMNS``, one after another, nulls lowest.
 """
 
 from __future__ import annotations
@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from tripwise.schemas import TRIP_FEED_COLUMNS
 
-def version_order() -> list:
-    """Latest delivery first: recorded_at, then stop_time, then end_station_id."""
-    return [F.col("recorded_at").desc_nulls_last(), F.col("stop_time").desc_nulls_last(),
-            F.col("end_station_id").desc_nulls_last()]
+VERSION_COLUMNS = ["recorded_at", "stop_time", "end_station_id", "user_id", "start_time", "start_station_id", "board_id"]
 
 
 def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -29,16 +26,14 @@ def current_trips(deliveries: DataFrame) -> DataFrame:
     Planned as a ``row_number() = 1`` window, which Spark runs as a partial
     ``WindowGroupLimit`` before the shuffle on ``trip_id`` and a final one after it:
     however many copies one trip has, each map task ships at most one of them.
-    Column pruning reaches the scan, so callers select only what they need.
-    The remaining columns, in table order and nulls lowest, break any further tie, so
-    the choice does not depend on how deliveries are batched or ordered, and a row
-    with a value beats an otherwise equal row where it is missing.
+    Column pruning reaches the scan, so callers select only what they need, and the
+    ``VERSION_COLUMNS``, so that every report picks the same delivery. Columns beyond
+    those settle only what is equal in all of them.
     """
-    keys = ("trip_id", "recorded_at", "stop_time", "end_station_id")
-    ordered = [c for c in TRIP_FEED_COLUMNS if c in deliveries.columns]
-    ordered += [c for c in deliveries.columns if c not in ordered]
-    rest = [F.col(c).desc_nulls_last() for c in ordered if c not in keys]
-    w = Window.partitionBy("trip_id").orderBy(*version_order(), *rest)
+    rest = [c for c in TRIP_FEED_COLUMNS if c in deliveries.columns]
+    rest += [c for c in deliveries.columns if c not in rest]
+    order = [c for c in VERSION_COLUMNS if c in rest] + [c for c in rest if c not in ("trip_id", *VERSION_COLUMNS)]
+    w = Window.partitionBy("trip_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return deliveries.withColumn("_version", F.row_number().over(w)) \
         .where(F.col("_version") == 1).drop("_version")
 
@@ -47,12 +42,10 @@ def load_current_trips(spark: SparkSession, feed_path: str, columns: list[str] |
                        ) -> DataFrame:
     """Current trips of a feed table, restricted to ``columns`` (plus ``trip_id``).
 
-    The version-order columns are read for the choice and dropped again when not asked
-    for, so the scan reads only what the report needs.
+    The scan reads these and the few columns that decide which delivery is current.
     """
     feed = read_trip_feed(spark, feed_path)
     if columns is None:
         return current_trips(feed)
     keep = list(dict.fromkeys(["trip_id", *columns]))
-    needed = list(dict.fromkeys(keep + ["recorded_at", "stop_time", "end_station_id"]))
-    return current_trips(feed.select(*needed)).select(*keep)
+    return current_trips(feed.select(*dict.fromkeys(keep + VERSION_COLUMNS))).select(*keep)

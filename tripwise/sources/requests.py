@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwise.functions.csv_fields import BLANK_LINE, trim_space
 from tripwise.functions.time_keys import key_to_timestamp
+from tripwise.sources.trip_lines import read_text_lines
 
 DIGITS = r"^\d+$"
 
@@ -19,6 +20,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("request_id", "line")
 
 
+def read_request_text(spark: SparkSession, path: str) -> DataFrame:
+    """Requests from text files, one a line; ``request_id`` is the line number."""
+    return read_text_lines(spark, path).select(F.col("line_no").alias("request_id"), "line")
+
+
 def request_values(line: Column) -> Column:
     def clean(v: Column) -> Column:
         unq = F.when(v.rlike(r'^"[\s\S]*"$'), F.regexp_extract(v, r'^"([\s\S]*)"$', 1)) \

@@ -11,12 +11,13 @@ never through the header. A line is rejected for the first reason that applies:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwise.functions.csv_fields import clean_field, csv_fields, is_blank, raw_fields
 from tripwise.functions.time_keys import parse_us_datetime
 from tripwise.schemas import LINE_OUTCOMES, TRIP_LINE_SCHEMA
+from tripwise.session import new_work_dir
 
 DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 WHOLE_NUMBER = r"^[+-]?\d+$"
@@ -27,19 +28,26 @@ def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRIP_LINE_SCHEMA).parquet(path)
 
 
-def read_trip_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Trip lines straight from exported CSV text files.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line of the text files at ``path``: ``file_name, line_no, line``.
 
-    Each physical line becomes one row with its file and 1-based line number. Files
-    are read whole (``wholetext``) so that line numbers are exact; exports are one
-    file per month and batch, which keeps each file to one task.
+    ``file_name`` is the file's full path and ``line_no`` counts from 1. Only line feeds
+    end lines, so carriage returns stay in ``line``; blank lines count, final ones too.
+    Spark reads a large file in blocks. The lines are first saved with their block and
+    their place in it, and a line's number is its place plus the lines of all earlier
+    blocks of its file, so that no file has to fit into one task.
     """
-    files = spark.read.text(path, wholetext=True) \
-        .select(F.input_file_name().alias("file_name"), F.col("value"))
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    work = new_work_dir(spark, "text-lines")
+    spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")
+    ).write.parquet(f"{work}/blocks")
+    return lines.join(spark.read.parquet(f"{work}/blocks"), ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def field(fields: Column, i: int) -> Column:
@@ -129,19 +137,16 @@ VALID_TRIP_COLUMNS = [
 ]
 
 
-def valid_trips(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reject_reason").isNull()).select(*VALID_TRIP_COLUMNS)
+def save_checked_lines(lines: DataFrame) -> DataFrame:
+    """``checked_lines`` read back from a table, so that several outputs share one parse.
 
-
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reject_reason").isNotNull()) \
-        .select("file_name", "line_no", "line", "reject_reason")
-
-
-def split_valid_trips(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid trips, rejected lines)``; together they hold every input line once."""
-    checked = checked_lines(lines)
-    return valid_trips(checked), rejected_lines(checked)
+    Valid lines are kept as trips only; ``line`` is null for them.
+    """
+    spark = lines.sparkSession
+    work = new_work_dir(spark, "checked-lines")
+    checked_lines(lines).withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line"))) \
+        .write.parquet(work)
+    return spark.read.parquet(work)
 
 
 def outcome(checked: DataFrame) -> Column:

@@ -37,24 +37,13 @@ from tripwise.operators.pairing import (
 )
 from tripwise.schemas import DOCK_EVENT_SCHEMA, PAIRED_TRIP_COLUMNS
 from tripwise.streaming.sources import dock_event_stream, run_available
+from tripwise.streaming.state import latest_progress
 
 LATENESS = dt.timedelta(days=10)
 EVENT_SCHEMA = T.StructType([f for f in DOCK_EVENT_SCHEMA.fields if f.name in EVENT_COLUMNS])
 PROGRESS_SCHEMA = "batch bigint, horizon timestamp_ntz, max_ts timestamp_ntz, closed boolean"
 
 
-def _latest_progress(spark: SparkSession, state_path: str, before: int | None):
-    try:
-        progress = spark.read.parquet(f"{state_path}/progress")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if before is not None:
-        progress = progress.where(F.col("batch") < before)
-    return progress.orderBy(F.col("batch").desc()).first()
-
-
 def _state(spark: SparkSession, state_path: str, version) -> tuple[DataFrame, DataFrame]:
     if version is None:
         empty = spark.createDataFrame([], EVENT_SCHEMA)
@@ -83,14 +72,20 @@ def _advance(spark: SparkSession, pending: DataFrame, tails: DataFrame, horizon,
 
 def _pair_batch(out_path: str, state_path: str, lateness: dt.timedelta):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prior = _latest_progress(spark, state_path, batch_id)
+        seen = distinct_events(batch).persist()
+        try:
+            pair(seen, batch_id)
+        finally:
+            seen.unpersist()
+
+    def pair(new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        prior = latest_progress(spark, state_path, batch_id)
         if prior is not None and prior.closed:
             raise RuntimeError("the dock pairing stream was closed; start a new one")
         pending, tails = _state(spark, state_path, None if prior is None else prior.batch)
         horizon = None if prior is None else prior.horizon
         max_ts = None if prior is None else prior.max_ts
-        new = distinct_events(batch)
         batch_max = new.agg(F.max("ts")).first()[0]
         if horizon is not None:
             new = new.where(F.col("ts") >= ntz_lit(horizon))
@@ -120,7 +115,7 @@ def stream_dock_pairs(spark: SparkSession, source_path: str, out_path: str, stat
 
 def close_dock_pairs(spark: SparkSession, out_path: str, state_path: str) -> None:
     """Declare that no more events will arrive and pair everything still pending."""
-    prior = _latest_progress(spark, state_path, None)
+    prior = latest_progress(spark, state_path, None)
     if prior is None or prior.closed:
         return
     pending, tails = _state(spark, state_path, prior.batch)
