@@ -7,6 +7,7 @@ import pytest
 from tripwise.llm import html_text
 
 PROSE = "The mill by the river was built in the year of the flood, and it has been the heart of the town."
+RUSSIAN = "Мельница у реки была построена в год большого наводнения, и с тех пор она стала сердцем города."
 CASES = [
     (None, ""), ("", ""), ("<p", ""), ("just a < b", ""),
     (f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>{PROSE}</div>"
@@ -19,6 +20,15 @@ CASES = [
     (f"<main><ul><li>More</li><li><a>Mills</a></li><li><a>Rivers</a></li></ul><h2>Mill</h2><p>{PROSE} <a>See</a></p></main>",
      f"Mill {PROSE} See"),
     ("<article><h1>Mill</h1><p>Short.</p><p><a>Next page</a></p></article>", "Mill Short."),
+    (f'<div class="content has-sidebar"><article><p>{PROSE}</p></article></div><div class="sidebar-left">{PROSE}</div>', PROSE),
+    (f'<form id="aspnetForm"><div class=menu>{PROSE}</div><article><p>{PROSE}</p></article></form>', PROSE),
+    (f'<form id="aspnetForm"><p>{PROSE}</p><p>{PROSE}</p></form><form>{PROSE[:60]}</form>', f"{PROSE} {PROSE}"),
+    (f'<article class="post comments-open"><p>{PROSE}</p><section id="related-work"><p>{PROSE}</p></section></article>'
+     f'<ol class="comment-list"><li><article class="comment">{PROSE}</article></ol>', f"{PROSE} {PROSE}"),
+    (f'<div class="login"><main><p>{PROSE}</p></main></div>', PROSE),
+    (f"<article><p><img alt=\"a > b\" src=x>{PROSE}<img title='>' src=y></p></article>", PROSE),
+    (f"<div><h1>Мельница</h1><p>{RUSSIAN}</p></div><div><a href=/>{RUSSIAN}</a></div><div class=footer>{RUSSIAN}</div>",
+     f"Мельница {RUSSIAN}"),
     (f"<!-- {PROSE} --><article><p>a<!-- b -->c</p></article>", "ac"),
 ]
 

@@ -34,18 +34,35 @@ al como con de del el ella en era es esta este la las le lo los más me no nos o
 sus también un una y ya
 """.split())
 SKIPPED = r"script|style|noscript|template|svg|iframe|object|select|textarea|button|title"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([A-Za-z][\w:-]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)"
-                   r"|[^<]+|<", re.S | re.I)
+ATTRIBUTES = r"""((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([A-Za-z][\w:-]*){ATTRIBUTES}(?:>|\Z)"
+                   r"|<[!?][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog head".split())
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog head".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
-HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|"""
-                  r"""nav(?:igation|bar)?|menu|breadcrumbs?|sidebar|complementary|footer|header|masthead|cookies?|consent|notice|"""
-                  r"""popup|modal|newsletter|subscribe|signup|login|search|share|social|related|comments?|replies|disqus)"""
-                  r"""(?![a-z])""", re.I)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAME_PART = re.compile(r"[A-Z]*[a-z]+|[A-Z]+")
+# Words that name boilerplate, and words that may stand beside them in one class name or id.
+HINTS = frozenset("""ad ads advert adverts advertisement sponsor sponsored promo banner nav navigation navbar menu breadcrumb
+breadcrumbs sidebar complementary footer header masthead cookie cookies consent notice popup modal newsletter subscribe
+signup login search share social related comment comments reply replies disqus""".split())
+COMPANIONS = frozenset("""and area articles bar block bottom box button buttons card center column container content entry
+form global group holder icons inner items left links list main mobile outer overlay page panel post posts primary reader
+right row secondary section site slot stories the thread top unit user widget widgets wrap wrapper""".split())
 LONG_CHARS, LEAST_STOP_WORDS, MOST_LINKS = 70, 0.2, 0.5
+STOP_WORDS_OF_A_KNOWN_LANGUAGE, LEAST_LETTERS = 0.05, 10
+
+
+def hinted(attributes: str) -> bool:
+    """Does a class name, id or role as a whole name boilerplate, as ``cookie-notice`` but not ``has-sidebar``?"""
+    for found in NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            parts = {part.lower() for part in NAME_PART.findall(name)}
+            if parts & HINTS and parts <= HINTS | COMPANIONS:
+                return True
+    return False
 
 
 @dataclass
@@ -59,66 +76,109 @@ class Block:
     section: int
 
 
+@dataclass
+class Open:
+    """An element not yet closed. ``doubts`` are the numbers of forms and hinted elements around it."""
+
+    tag: str
+    boilerplate: bool = False
+    article: bool = False
+    section: int = 0
+    doubts: frozenset[int] = frozenset()
+
+
 def blocks(page: str) -> list[Block]:
-    """Cut a page at its block-level tags. A closing tag closes all that was opened inside it."""
-    out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, boilerplate, article, section
+    """Cut a page at its block-level tags. A closing tag closes all that was opened inside it.
+
+    Forms and elements whose names hint at boilerplate are only doubtful at first: where they turn out
+    to hold the page's article, or a form most of its text, they are no boilerplate.
+    """
+    out: list[tuple[Block, frozenset[int]]] = []
+    around, forms, articles, doubtful = [Open("")], set(), [], 0
     parts, in_link, link_chars, sections = [], False, 0, 0
 
     def close_block() -> None:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, boilerplate, article, section = open_tags[-1]
-            out.append(Block(text, link_chars, boilerplate, article, section))
+            here = around[-1]
+            out.append((Block(text, link_chars, here.boilerplate, here.article, here.section), here.doubts))
         parts.clear()
         link_chars = 0
 
     for found in TOKEN.finditer(page):
-        token, tag = found[0], (found[3] or "").lower()
+        token, tag = found[0], (found[4] or "").lower()
         if not tag:
             if token[0] != "<" or token == "<":
                 parts.append(token)
                 link_chars += len(token) * in_link
             continue
         if tag in INLINE:
-            in_link = (not found[2]) if tag == "a" else in_link
+            in_link = (not found[3]) if tag == "a" else in_link
             continue
         close_block()
         if tag in VOID:
             continue
-        if found[2]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
+        if found[3]:
+            depth = next((i for i in range(len(around) - 1, 0, -1) if around[i].tag == tag), None)
             if depth:
-                del open_tags[depth:]
+                del around[depth:]
             continue
-        if tag == "p" and open_tags[-1][0] == "p":
-            open_tags.pop()
-        _, boilerplate, article, section = open_tags[-1]
-        if tag in ARTICLE_TAGS and not article:
+        if tag == "p" and around[-1].tag == "p":
+            around.pop()
+        here = around[-1]
+        opened = Open(tag, here.boilerplate or tag in BOILERPLATE_TAGS and not (here.article and tag == "header"),
+                      here.article, here.section, here.doubts)
+        if tag in ARTICLE_TAGS and not here.article:
             sections += 1
-            article, section = True, sections
-        hinted = (tag in BOILERPLATE_TAGS and not (article and tag == "header")) or (
-            tag not in ("html", "body") and HINT.search(found[4]) is not None)
-        open_tags.append((tag, boilerplate or hinted, article, section))
+            opened.article, opened.section = True, sections
+            if not here.boilerplate:
+                articles.append(here.doubts)
+        elif tag == "form" or tag not in ("html", "body") and hinted(found[5]):
+            doubtful += 1
+            opened.doubts = here.doubts | {doubtful}
+            if tag == "form":
+                forms.add(doubtful)
+        around.append(opened)
     close_block()
-    return out
 
+    cleared = set(min(articles, key=len)) if articles else set()
+    chars = sum(len(block.text) for block, _ in out if not block.boilerplate)
+    cleared |= {form for form in forms if 2 * sum(
+        len(block.text) for block, doubts in out if form in doubts and not block.boilerplate) > chars}
+    for block, doubts in out:
+        block.boilerplate = block.boilerplate or not doubts <= cleared
+    return [block for block, _ in out]
+
+
+def stop_word_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(map(STOP_WORDS.__contains__, words)) / len(words)
+
+
+def decided(found: list[Block]) -> list[bool | None]:
+    """First pass: is each block text, boilerplate or neither for sure?
 
-def decided(block: Block) -> bool | None:
-    """First pass: is the block text, boilerplate or neither for sure?"""
-    if block.boilerplate or block.link_chars > MOST_LINKS * len(block.text):
-        return False
-    if len(block.text) < LONG_CHARS:
-        return None
-    words = block.text.lower().split()
-    return True if sum(map(STOP_WORDS.__contains__, words)) >= LEAST_STOP_WORDS * len(words) else None
+    Where the long blocks of a page have next to no stop words, its language has no list, and
+    length and links decide alone, if a block is mostly letters and has several different ones.
+    """
+    labels: list[bool | None] = [
+        False if b.boilerplate or b.link_chars > MOST_LINKS * len(b.text) else None for b in found]
+    long = [i for i, b in enumerate(found) if labels[i] is None and len(b.text) >= LONG_CHARS]
+    shares = [stop_word_share(found[i].text) for i in long]
+    known = any(share >= STOP_WORDS_OF_A_KNOWN_LANGUAGE for share in shares)
+    for i, share in zip(long, shares):
+        text = found[i].text
+        if share >= LEAST_STOP_WORDS or (
+                not known and len(set(text)) >= LEAST_LETTERS and sum(map(str.isalpha, text)) * 2 > len(text)):
+            labels[i] = True
+    return labels
 
 
 def main_text(page: str | None) -> str:
     """Second pass, then the text blocks in page order with a space between them."""
     found = blocks(page or "")
-    labels = [decided(b) for b in found]
+    labels = decided(found)
     anchors: dict[int, list[int]] = {}
     for i, (block, label) in enumerate(zip(found, labels)):
         if label is not None and not block.boilerplate:
