@@ -6,6 +6,7 @@ import os
 import random
 
 import duckdb
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tripwise.llm import piece_encoding
@@ -13,7 +14,10 @@ from tripwise.llm import piece_encoding
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_equal_to_the_library(spark, tables_tiny):
+@pytest.mark.parametrize("chars_a_pack, chars_a_shelf", [(16_000_000, 32_000_000), (20_000, 50_000)])
+def test_equal_to_the_library(spark, tables_tiny, chars_a_pack, chars_a_shelf, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "CHARS_A_PACK", chars_a_pack)
+    monkeypatch.setattr(piece_encoding, "CHARS_A_SHELF", chars_a_shelf)
     draw = random.Random(2)
     texts = [None, "", " ", "   ", "a", " a  b   ", "a\nb\r\n\tc", "12,345.67!!! (x)", "naïve Straße «ñandú».”", "日本語 क्षि 😀🎉",
              "\x00\x7f", "=" * 500, "the" * 300]

@@ -8,8 +8,10 @@ best path is the one that the merges leave behind: of the pieces ending at a pos
 fold takes the one whose boundary with the path before it no better merge would cross.
 
 Texts travel in packs of bounded size, as compressed places in the pack's own list of words.
-Each pack gets the encodings of its words, so neither a task nor a broadcast ever holds the
-words of the whole corpus.
+The list is kept on shelves by the words' hashes. A shelf of all packs together is small enough
+for a task: it names its distinct words once to be encoded, and then sends every pack the ids of
+its words on that shelf. So neither a task nor a broadcast ever holds the words of the whole
+corpus, and words move as compressed blocks.
 
 Characters outside the vocabulary become bytes, as in the library; the vocabulary must not
 normalise texts. Null texts count as empty and have no ids. Every row gives one row. A
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -35,9 +38,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripwise.llm.text_columns import let
+from tripwise.session import new_work_dir
 
 SPACE = "▁"
 CHARS_A_PACK = 16_000_000
+CHARS_A_SHELF = 32_000_000
 SIGNS = r"\x00-\x1f!-@\[-`{-\xbf\u2000-\u206f"
 # Spaces stay with what follows them; digits and signs never share a piece with letters.
 UNIT = re.compile(f" *(?:[^{SIGNS} ]+|[{SIGNS}]+)| +")
@@ -98,22 +103,52 @@ def units(text: str) -> list[str]:
     return UNIT.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Rows ``(pack, doc_ids, lengths, places, words)`` of about ``CHARS_A_PACK`` characters.
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 to 2^32 - 1, or from -2^31, compressed byte by byte."""
+    planes = numbers.astype(np.int64).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.ZstdCompressor(level=3).compress(planes)
 
-    ``words`` are the distinct units of the pack. ``places`` spells all its texts as places in
-    that list, and ``lengths`` says how many of them each text has. Packs are numbered within their
-    partition, so no two share a name; keep the rows before reading them twice.
+
+def unsqueeze(blob: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+def squeeze_words(words: list[str]) -> dict[str, bytes]:
+    return {"sizes": squeeze(np.fromiter(map(len, words), np.int64, len(words))),
+            "letters": zstandard.ZstdCompressor(level=3).compress("".join(words).encode())}
+
+
+def unsqueeze_words(block: dict[str, bytes]) -> list[str]:
+    letters = zstandard.ZstdDecompressor().decompress(block["letters"]).decode()
+    ends = np.cumsum(unsqueeze(block["sizes"])).tolist()
+    return [letters[low:high] for low, high in zip([0, *ends], ends)]
+
+
+def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
+    """Rows ``(pack, doc_ids, lengths, places, shelves)`` of about ``CHARS_A_PACK`` characters.
+
+    ``shelves`` hold the distinct units of the pack by their checksum, with the number of the shelf.
+    ``places`` spells all its texts as places in the shelves one after another, and ``lengths``
+    says how many of them each text has. Packs are numbered within their partition, so no two
+    share a name; keep the rows before reading them twice.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(number: int, ids: list, texts: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
-        by_byte = np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes()
-        blob = zstandard.ZstdCompressor(level=3).compress(by_byte)
+        words = [w.replace(" ", SPACE) for w in words]
+        shelf = np.fromiter((crc32(w.encode()) % shelves for w in words), np.int64, len(words))
+        order = np.argsort(shelf, kind="stable")
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        blocks, ends = [], np.searchsorted(shelf[order], np.arange(shelves + 1))
+        for k in np.flatnonzero(np.diff(ends)).tolist():
+            blocks.append({"shelf": k, **squeeze_words([words[i] for i in order[ends[k]:ends[k + 1]]])})
         return pa.RecordBatch.from_pydict({
             "pack": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": [ids],
-            "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())), "places": [blob],
-            "words": pa.array([[w.replace(" ", SPACE) for w in words]], pa.list_(pa.string()))})
+            "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
+            "places": [squeeze(place[np.concatenate(texts)])], "shelves": pa.array([blocks], pa.list_(pa.struct([
+                ("shelf", pa.int32()), ("sizes", pa.binary()), ("letters", pa.binary())])))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count()
@@ -121,7 +156,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
-                texts.append(np.array([place[word] for word in units(text or "")], "<u4"))
+                texts.append(np.array([place[word] for word in units(text or "")], np.int64))
                 size += len(text or "")
                 if size >= CHARS_A_PACK:
                     yield packed(next(numbers), ids, texts, list(place))
@@ -130,12 +165,8 @@ def pack_texts(docs: DataFrame) -> DataFrame:
             yield packed(next(numbers), ids, texts, list(place))
 
     return docs.select("doc_id", "text").mapInArrow(
-        pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, words array<string>")
-
-
-def unpack_places(blob: bytes) -> np.ndarray:
-    by_byte = np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), np.uint8)
-    return np.ascontiguousarray(by_byte.reshape(4, -1).T).view("<u4").ravel()
+        pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, "
+              "shelves array<struct<shelf:int,sizes:binary,letters:binary>>")
 
 
 def best_path(edges: Column) -> Column:
@@ -211,41 +242,67 @@ def with_bytes(ids: np.ndarray, starts: np.ndarray, first_byte: int) -> tuple[np
     return longer, np.concatenate(([0], np.cumsum(width)))[starts]
 
 
+def _distinct_words(shelf: pa.Table) -> pa.Table:
+    return pa.table({"word": pa.array(sorted(set().union(*map(unsqueeze_words, shelf.to_pylist()))), pa.string())})
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and piece ``ids`` of every document, equal to the library's own encoding."""
-    vocabulary = load_vocabulary(model_file)
-    packs = pack_texts(docs).checkpoint()
-    wanted = packs.select("pack", F.posexplode("words").alias("place", "word"))
+    spark, vocabulary = docs.sparkSession, load_vocabulary(model_file)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    shelves = 1 + chars // CHARS_A_SHELF
+    work = new_work_dir(spark, "piece-packs")
+    pack_texts(docs, shelves).write.option("compression", "none").parquet(work)
+    packs = spark.read.parquet(work)
+    blocks = packs.select("pack", F.inline("shelves"))
     # A word's lattice takes far more room than the word, so words need more partitions than others.
-    spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = wanted.select("word").repartition(spread, "word").distinct()
-    encoded = wanted.join(encode_words(words, vocabulary), "word").select(
-        F.col("pack").alias("of_pack"), "place", "ids")
+    spread = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = blocks.groupBy("shelf").applyInArrow(_distinct_words, "word string").repartition(spread, "word")
+    encoded = encode_words(words, vocabulary).select(
+        (F.crc32(F.col("word").cast("binary")) % shelves).cast("int").alias("of_shelf"), "word", "ids")
     first_byte = vocabulary.first_byte
 
-    def encode(texts: pa.Table, words: pa.Table) -> pa.Table:
-        """Put the ids of each word where the texts of a pack have it."""
-        words = words.sort_by("place").combine_chunks()
-        found = words["ids"].combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
-        ids, starts = with_bytes(found.flatten().to_numpy(), np.concatenate(
-            ([0], np.cumsum(found.value_lengths().to_numpy()))).astype(np.int64), first_byte)
+    def look_up(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
+        """Send every pack the ids of its words on one shelf."""
+        found = encoded["ids"].combine_chunks()
+        starts = np.concatenate(([0], np.cumsum(found.value_lengths().to_numpy()))).astype(np.int64)
+        ids, starts = with_bytes(found.flatten().to_numpy(), starts, first_byte)
+        number = {word: i for i, word in enumerate(encoded["word"].to_pylist())}
         rows = []
+        for block in blocks.to_pylist():
+            places = np.array([number[word] for word in unsqueeze_words(block)], np.int64)
+            widths, source = _ranges(starts, places)
+            rows.append({"of_pack": block["pack"], "shelf": block["shelf"], "widths": squeeze(widths), "ids": squeeze(ids[source])})
+        return pa.Table.from_pylist(rows, pa.schema([
+            ("of_pack", pa.string()), ("shelf", pa.int32()), ("widths", pa.binary()), ("ids", pa.binary())]))
+
+    def encode(texts: pa.Table, shelves: pa.Table) -> pa.Table:
+        """Put the ids of each word where the texts of a pack have it."""
+        shelves = shelves.sort_by("shelf")
+        ids, widths = (np.concatenate([np.empty(0, np.int64), *map(unsqueeze, shelves[c].to_pylist())]) for c in ("ids", "widths"))
+        starts, rows = np.concatenate(([0], np.cumsum(widths))).astype(np.int64), []
         for doc_ids, lengths, blob in zip(*(texts[c].to_pylist() for c in ("doc_ids", "lengths", "places"))):
-            places = unpack_places(blob)
-            width = np.diff(starts)[places]
-            ends = np.concatenate(([0], np.cumsum(width)))
-            source = np.repeat(starts[places] - ends[:-1], width) + np.arange(ends[-1])
-            borders = ends[np.concatenate(([0], np.cumsum(lengths)))]
+            width, source = _ranges(starts, unsqueeze(blob))
+            borders = np.concatenate(([0], np.cumsum(width)))[np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)]
             rows.append(pa.table({
                 "doc_id": pa.array(doc_ids, texts.schema.field("doc_ids").type.value_type),
                 "ids": pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids[source], pa.int32()))}))
         return pa.concat_tables(rows)
 
+    coded = blocks.groupBy("shelf").cogroup(encoded.groupBy("of_shelf")).applyInArrow(
+        look_up, "of_pack string, shelf int, widths binary, ids binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packs.drop("words").groupBy("pack").cogroup(encoded.groupBy("of_pack")).applyInArrow(
+    return packs.drop("shelves").groupBy("pack").cogroup(coded.groupBy("of_pack")).applyInArrow(
         encode, f"doc_id {kind}, ids array<int>")
 
 
+def _ranges(starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The widths of the ranges at ``places``, and the indexes of all their items one after another."""
+    widths = np.diff(starts)[places]
+    ends = np.cumsum(widths)
+    return widths, np.repeat(starts[places] - ends + widths, widths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add the ``text`` that the ``ids`` of each row spell."""
     vocabulary = load_vocabulary(model_file)
