@@ -41,8 +41,8 @@ from tripwise.llm.text_columns import let
 from tripwise.session import new_work_dir
 
 SPACE = "▁"
-CHARS_A_PACK = 16_000_000
-CHARS_A_SHELF = 32_000_000
+CHARS_A_PACK = 8_000_000
+CHARS_A_SHELF = 16_000_000
 SIGNS = r"\x00-\x1f!-@\[-`{-\xbf\u2000-\u206f"
 # Spaces stay with what follows them; digits and signs never share a piece with letters.
 UNIT = re.compile(f" *(?:[^{SIGNS} ]+|[{SIGNS}]+)| +")
@@ -104,8 +104,8 @@ def units(text: str) -> list[str]:
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 to 2^32 - 1, or from -2^31, compressed byte by byte."""
-    planes = numbers.astype(np.int64).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers under 2^31, compressed byte by byte."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return zstandard.ZstdCompressor(level=3).compress(planes)
 
 
@@ -126,28 +126,31 @@ def unsqueeze_words(block: dict[str, bytes]) -> list[str]:
 
 
 def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
-    """Rows ``(pack, doc_ids, lengths, places, shelves)`` of about ``CHARS_A_PACK`` characters.
+    """Rows ``(pack, doc_ids, lengths, places, shelf_of, shelves)`` of about ``CHARS_A_PACK`` characters.
 
-    ``shelves`` hold the distinct units of the pack by their checksum, with the number of the shelf.
-    ``places`` spells all its texts as places in the shelves one after another, and ``lengths``
-    says how many of them each text has. Packs are numbered within their partition, so no two
-    share a name; keep the rows before reading them twice.
+    ``places`` spells all texts as places in the list of the pack's distinct units, the most frequent
+    first, and ``lengths`` says how many of them each text has. ``shelf_of`` has the shelf of each
+    unit in the list, by its checksum, and ``shelves`` the units of each shelf, in the same order.
+    Packs are numbered within their partition, so no two share a name; keep the rows before
+    reading them twice.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(number: int, ids: list, texts: list[np.ndarray], words: list[str]) -> pa.RecordBatch:
-        words = [w.replace(" ", SPACE) for w in words]
+        spelled = np.concatenate(texts)
+        by_use = np.argsort(-np.bincount(spelled, minlength=len(words)), kind="stable")
+        place = np.empty(len(words), np.uint32)
+        place[by_use] = np.arange(len(words))
+        words = [words[i].replace(" ", SPACE) for i in by_use]
         shelf = np.fromiter((crc32(w.encode()) % shelves for w in words), np.int64, len(words))
-        order = np.argsort(shelf, kind="stable")
-        place = np.empty(len(words), np.int64)
-        place[order] = np.arange(len(words))
-        blocks, ends = [], np.searchsorted(shelf[order], np.arange(shelves + 1))
+        order, blocks = np.argsort(shelf, kind="stable"), []
+        ends = np.searchsorted(shelf[order], np.arange(shelves + 1))
         for k in np.flatnonzero(np.diff(ends)).tolist():
             blocks.append({"shelf": k, **squeeze_words([words[i] for i in order[ends[k]:ends[k + 1]]])})
         return pa.RecordBatch.from_pydict({
             "pack": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": [ids],
             "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
-            "places": [squeeze(place[np.concatenate(texts)])], "shelves": pa.array([blocks], pa.list_(pa.struct([
+            "places": [squeeze(place[spelled])], "shelf_of": [squeeze(shelf)], "shelves": pa.array([blocks], pa.list_(pa.struct([
                 ("shelf", pa.int32()), ("sizes", pa.binary()), ("letters", pa.binary())])))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +159,7 @@ def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
-                texts.append(np.array([place[word] for word in units(text or "")], np.int64))
+                texts.append(np.array([place[word] for word in units(text or "")], np.uint32))
                 size += len(text or "")
                 if size >= CHARS_A_PACK:
                     yield packed(next(numbers), ids, texts, list(place))
@@ -165,7 +168,7 @@ def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
             yield packed(next(numbers), ids, texts, list(place))
 
     return docs.select("doc_id", "text").mapInArrow(
-        pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, "
+        pack, f"pack string, doc_ids array<{kind}>, lengths array<int>, places binary, shelf_of binary, "
               "shelves array<struct<shelf:int,sizes:binary,letters:binary>>")
 
 
@@ -281,8 +284,9 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         shelves = shelves.sort_by("shelf")
         ids, widths = (np.concatenate([np.empty(0, np.int64), *map(unsqueeze, shelves[c].to_pylist())]) for c in ("ids", "widths"))
         starts, rows = np.concatenate(([0], np.cumsum(widths))).astype(np.int64), []
-        for doc_ids, lengths, blob in zip(*(texts[c].to_pylist() for c in ("doc_ids", "lengths", "places"))):
-            width, source = _ranges(starts, unsqueeze(blob))
+        for doc_ids, lengths, places, shelf_of in zip(*(texts[c].to_pylist() for c in ("doc_ids", "lengths", "places", "shelf_of"))):
+            shelved = np.argsort(np.argsort(unsqueeze(shelf_of), kind="stable"))
+            width, source = _ranges(starts, shelved[unsqueeze(places)])
             borders = np.concatenate(([0], np.cumsum(width)))[np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)]
             rows.append(pa.table({
                 "doc_id": pa.array(doc_ids, texts.schema.field("doc_ids").type.value_type),
