@@ -38,7 +38,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripwise.llm.text_columns import let
-from tripwise.session import new_work_dir
 
 SPACE = "▁"
 CHARS_A_PACK = 8_000_000
@@ -131,8 +130,8 @@ def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
     ``places`` spells all texts as places in the list of the pack's distinct units, the most frequent
     first, and ``lengths`` says how many of them each text has. ``shelf_of`` has the shelf of each
     unit in the list, by its checksum, and ``shelves`` the units of each shelf, in the same order.
-    Packs are numbered within their partition, so no two share a name; keep the rows before
-    reading them twice.
+    Packs are numbered within their partition, so no two share a name. A digest of the words in the
+    name makes sure that a pack worked out again, after the loss of an executor, is the same.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -147,8 +146,9 @@ def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
         ends = np.searchsorted(shelf[order], np.arange(shelves + 1))
         for k in np.flatnonzero(np.diff(ends)).tolist():
             blocks.append({"shelf": k, **squeeze_words([words[i] for i in order[ends[k]:ends[k + 1]]])})
+        digest = crc32("\n".join(words).encode())
         return pa.RecordBatch.from_pydict({
-            "pack": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": [ids],
+            "pack": [f"{TaskContext.get().partitionId()}-{number}-{digest:08x}"], "doc_ids": [ids],
             "lengths": pa.array([[len(t) for t in texts]], pa.list_(pa.int32())),
             "places": [squeeze(place[spelled])], "shelf_of": [squeeze(shelf)], "shelves": pa.array([blocks], pa.list_(pa.struct([
                 ("shelf", pa.int32()), ("sizes", pa.binary()), ("letters", pa.binary())])))})
@@ -245,6 +245,15 @@ def with_bytes(ids: np.ndarray, starts: np.ndarray, first_byte: int) -> tuple[np
     return longer, np.concatenate(([0], np.cumsum(width)))[starts]
 
 
+def _blocks(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shelves of all packs, a row each."""
+    for batch in packs:
+        shelves = batch["shelves"]
+        of_pack = pa.array(np.repeat(np.arange(len(batch)), shelves.value_lengths().to_numpy()))
+        yield pa.RecordBatch.from_arrays([batch["pack"].take(of_pack), *shelves.flatten().flatten()],
+                                         names=["pack", "shelf", "sizes", "letters"])
+
+
 def _distinct_words(shelf: pa.Table) -> pa.Table:
     return pa.table({"word": pa.array(sorted(set().union(*map(unsqueeze_words, shelf.to_pylist()))), pa.string())})
 
@@ -254,10 +263,9 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     spark, vocabulary = docs.sparkSession, load_vocabulary(model_file)
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     shelves = 1 + chars // CHARS_A_SHELF
-    work = new_work_dir(spark, "piece-packs")
-    pack_texts(docs, shelves).write.option("compression", "none").parquet(work)
-    packs = spark.read.parquet(work)
-    blocks = packs.select("pack", F.inline("shelves"))
+    # Both readers of the packs take whole rows, so that Spark shuffles them once for both.
+    packs = pack_texts(docs, shelves).repartition("pack")
+    blocks = packs.mapInArrow(_blocks, "pack string, shelf int, sizes binary, letters binary")
     # A word's lattice takes far more room than the word, so words need more partitions than others.
     spread = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = blocks.groupBy("shelf").applyInArrow(_distinct_words, "word string").repartition(spread, "word")
@@ -296,7 +304,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     coded = blocks.groupBy("shelf").cogroup(encoded.groupBy("of_shelf")).applyInArrow(
         look_up, "of_pack string, shelf int, widths binary, ids binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packs.drop("shelves").groupBy("pack").cogroup(coded.groupBy("of_pack")).applyInArrow(
+    return packs.groupBy("pack").cogroup(coded.groupBy("of_pack")).applyInArrow(
         encode, f"doc_id {kind}, ids array<int>")
 
 
