@@ -115,7 +115,7 @@ def unsqueeze(blob: bytes) -> np.ndarray:
 
 def squeeze_words(words: list[str]) -> dict[str, bytes]:
     return {"sizes": squeeze(np.fromiter(map(len, words), np.int64, len(words))),
-            "letters": zstandard.ZstdCompressor(level=3).compress("".join(words).encode())}
+            "letters": zstandard.ZstdCompressor(level=9).compress("".join(words).encode())}
 
 
 def unsqueeze_words(block: dict[str, bytes]) -> list[str]:
@@ -157,7 +157,8 @@ def pack_texts(docs: DataFrame, shelves: int) -> DataFrame:
         numbers = count()
         ids, texts, size, place = [], [], 0, defaultdict(count().__next__)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            # Reading values one by one keeps the texts of a batch from being in memory twice.
+            for doc_id, text in ((i.as_py(), t.as_py()) for i, t in zip(batch.column(0), batch.column(1))):
                 ids.append(doc_id)
                 texts.append(np.array([place[word] for word in units(text or "")], np.uint32))
                 size += len(text or "")
@@ -290,7 +291,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(texts: pa.Table, shelves: pa.Table) -> pa.Table:
         """Put the ids of each word where the texts of a pack have it."""
         shelves = shelves.sort_by("shelf")
-        ids, widths = (np.concatenate([np.empty(0, np.int64), *map(unsqueeze, shelves[c].to_pylist())]) for c in ("ids", "widths"))
+        ids, widths = (np.concatenate([np.empty(0, np.int32), *map(unsqueeze, shelves[c].to_pylist())]) for c in ("ids", "widths"))
         starts, rows = np.concatenate(([0], np.cumsum(widths))).astype(np.int64), []
         for doc_ids, lengths, places, shelf_of in zip(*(texts[c].to_pylist() for c in ("doc_ids", "lengths", "places", "shelf_of"))):
             shelved = np.argsort(np.argsort(unsqueeze(shelf_of), kind="stable"))
