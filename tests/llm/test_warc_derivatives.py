@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
+
+import pytest
 
 from tripwise.llm import warc_derivatives
 
@@ -36,3 +40,32 @@ def test_linked_records(spark):
         assert headers.get("WARC-Refers-To") == r.refers_to and "X" not in headers
     assert first["conversion"].source_digest == sha1(body)
     assert warc_derivatives.derive_records(responses.limit(0)).count() == 0
+
+
+def in_chunks(data, size=7):
+    parts = [data[i:i + size] for i in range(0, len(data), size)]
+    return b"".join(b"%x;part=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+PAGE = HTML.encode()
+LONG = b"<p>" + b"mill and river " * 100_000 + b"</p>"
+
+
+@pytest.mark.parametrize("headers, body, text", [
+    ("Transfer-Encoding: chunked", in_chunks(PAGE), "Mühle & town\nby the river"),
+    ("Transfer-Encoding: chunked", PAGE, "Mühle & town\nby the river"),
+    ("Content-Encoding: gzip", gzip.compress(PAGE), "Mühle & town\nby the river"),
+    ("Content-Encoding: gzip", gzip.compress(PAGE[:60]) + gzip.compress(PAGE[60:]), "Mühle & town\nby the river"),
+    ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", in_chunks(gzip.compress(PAGE)), "Mühle & town\nby the river"),
+    ("Content-Encoding: deflate", zlib.compress(PAGE), "Mühle & town\nby the river"),
+    ("Content-Encoding: deflate", zlib.compress(PAGE, wbits=-15), "Mühle & town\nby the river"),
+    ("Content-Encoding: gzip", PAGE, "Mühle & town\nby the river"),
+    ("Content-Encoding: gzip", b"", ""),
+    ("Content-Encoding: br", b"\x0b\x02\x80", ""),
+    ("Content-Encoding: gzip", gzip.compress(LONG), "mill and river " * 99_999 + "mill and river"),
+])
+def test_encoded_bodies(headers, body, text):
+    block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+    metadata, conversion = warc_derivatives.derive("<urn:uuid:1>", "http://a.example/", None, block)
+    assert conversion["content"] == text and conversion["source_digest"] == sha1(body)
+    assert f"text-characters: {len(text)}\r\n" in metadata["content"]

@@ -2,7 +2,9 @@
 
 Each response gives two records that refer to it: ``metadata`` with what is known about the
 page, and ``conversion`` with its text. Both carry the digests of the response, the target
-address and the headers of the source, so a text can be traced to the bytes it came from.
+address and the headers of the source, so a text can be traced to the bytes it came from. Bodies
+sent in chunks or compressed with gzip or deflate are decoded first; one compressed otherwise
+gives an empty text.
 
 A response without content, or with a null block, gives an empty text. Without a record id
 there is nothing to refer to, and ``refers_to`` stays null. Every row gives its two records,
@@ -15,6 +17,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +29,8 @@ SCHEMA = ("refers_to string, record_type string, record_id string, target_uri st
           "content_type string, source_digest string, block_digest string, content string, record binary")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
+
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -39,8 +44,52 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in pairs], body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks; one that isn't in chunks after all stays as it is."""
+    parts, at = [], 0
+    while found := CHUNK_SIZE.match(body, at):
+        size = int(found[1], 16)
+        parts.append(body[found.end():found.end() + size])
+        at = found.end() + size + 2
+        if not size:
+            break
+    return b"".join(parts) if parts else body
+
+
+def inflated(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, as far as it is readable; plain bodies stay as they are."""
+    for window in (47, -15):  # gzip or zlib by their first bytes, then deflate without any
+        parts, rest = [], body
+        try:
+            while rest:
+                member = zlib.decompressobj(window)
+                parts.append(member.decompress(rest))
+                rest = member.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def without_encodings(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body before it was compressed and cut for transfer; empty if its compression isn't known."""
+    def codings(name: str) -> list[str]:
+        return [c.strip().lower() for k, v in headers if k.lower() == name for c in v.split(",") if c.strip()]
+
+    if "chunked" in codings("transfer-encoding"):
+        body = unchunked(body)
+    for coding in reversed(codings("content-encoding")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body)
+        elif coding != "identity":
+            return b""
+    return body
+
+
 def decoded(body: bytes, headers: list[tuple[str, str]]) -> str:
     """The body as text in the declared character set, or UTF-8."""
+    body = without_encodings(body, headers)
     kind = next((v for k, v in headers if k.lower() == "content-type"), "")
     named = CHARSET.search(kind)
     try:
