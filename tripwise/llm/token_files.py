@@ -8,7 +8,8 @@ chunk, ``parts`` tells where each sorted part begins in the whole sequence of id
 Parquet tables, so any store that Spark writes can hold them, and a lost task is rerun
 without leaving half a file.
 
-Null texts count as empty. Every row gives one document; rows without ``doc_id`` come first.
+Null texts count as empty. Names of special tokens in a text become those tokens, as in the library's
+own encoding. Every row gives one document; rows without ``doc_id`` come first.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(names) or r"\b\B")  # one id each, wherever a text has them
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token has one sign a byte
@@ -69,11 +71,13 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORDS.findall(text) for text in texts]
+        whole = {text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                 for text in texts if self.special.search(text)}
+        words = [[] if text in whole else WORDS.findall(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self.learn(set().union(*words).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, row)) for row in words]
+        return [whole[text] if text in whole else b"".join(map(self.known.__getitem__, row)) for text, row in zip(texts, words)]
 
 
 @lru_cache(maxsize=1)
