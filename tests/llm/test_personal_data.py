@@ -73,3 +73,35 @@ def test_redaction(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.summarise(personal_data.find_personal_data(docs)).count() == 0
+
+
+def test_short_identifiers_beside_known_contexts(spark):
+    """Scores decide, not length. Common numbers stand in many places, few of them telling."""
+    rows = [(i, f"please contact user{i}@mail.example.com today about the mill built in {1900 + i % 7}") for i in range(40)]
+    rows += [(50 + i, f"room {1900 + i % 7} has {i + 10} chairs and {i + 20} lamps") for i in range(40)]
+    rows += [(100, "please contact 123-45-6789 today about the mill"), (101, 'a password: "ab12" on a note')]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in personal_data.summarise(found).collect()}
+    assert spans[100] == "identifier:15:26" and spans[101] == "secret:13:17"
+    assert all(spans[i].startswith("email:15:") and "," not in spans[i] for i in range(40))
+    assert not any(spans[50 + i] for i in range(40))
+
+
+def test_a_log_with_very_many_addresses(spark):
+    n = 100_000
+    text = " ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(n))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = personal_data.find_personal_data(docs).select(
+        F.size("base").alias("n"), personal_data.joined_spans(F.col("base")).alias("base")).first()
+    assert row.n == n and row.base == ",".join(expected(text))
+    redacted = docs.select(personal_data.redact(F.col("text"), personal_data.format_spans(F.col("text")))).first()[0]
+    assert redacted == " ".join(["[IP]"] * n)
+
+
+def test_redacted_documents_keep_their_columns(spark):
+    rows = [(1, "write to a@b.com", "s", 5), (1, "write to a@b.com", "s", 5), (None, "c@d.org", "t", None), (2, None, "u", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, found_id int")
+    got = personal_data.redact_documents(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        (1, "write to [EMAIL]", "s", 5), (1, "write to [EMAIL]", "s", 5), (None, "[EMAIL]", "t", None), (2, None, "u", 1)]))
