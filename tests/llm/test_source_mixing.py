@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from tripwise.llm import source_mixing
 
 
@@ -50,3 +52,34 @@ def test_targets_and_copies(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert source_mixing.mix_sources(docs).count() == 0
+
+
+def test_rates_are_an_exponential_tilt_by_size(spark):
+    """The multipliers against a plain bisection over all documents; the sizes are far apart."""
+    sizes = {"a": [1, 5, 5, 40, 900, 20_000], "b": [10] * 50 + [300] * 9, None: [7, 8, 9]}
+    targets = {"a": 0.4, "b": 2.2, None: 3.0}
+    sized = spark.createDataFrame([(s, n) for s, all_ in sizes.items() for n in all_], "source string, size long")
+    sources = spark.createDataFrame([(s, sum(all_), len(all_), targets[s] * sum(all_)) for s, all_ in sizes.items()],
+                                    "source string, source_size long, source_docs long, target double")
+    got = {r.source: r.multiplier for r in source_mixing.balanced_multipliers(sized, sources).collect()}
+    assert got[None] is None
+
+    def taken(x, all_):
+        return sum(n * 3 / (1 + 2 * math.exp(min(700, -x * n))) for n in all_)
+
+    for source in ("a", "b"):
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if taken(middle, sizes[source]) < targets[source] * sum(sizes[source]) else (low, middle)
+        total = sum(sizes[source])
+        assert abs(taken(got[source], sizes[source]) - targets[source] * total) <= 1e-5 * total
+        assert math.isclose(got[source], low, rel_tol=1e-2)
+
+
+def test_taken_rows_keep_their_columns(spark):
+    rows = [(i, "s", "one two three", i, "x") for i in range(20)] + [(None, "s", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, copies long, mixed_id string")
+    got = source_mixing.take_mix(docs)
+    assert got.columns == docs.columns
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, rows))

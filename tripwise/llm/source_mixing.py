@@ -1,11 +1,11 @@
 """Mix document sources to target word counts by entropy balancing.
 
-Every word starts with the same weight. Of all ways to reweight the documents of a source
+Every document starts with the same weight. Of all ways to reweight the documents of a source
 so that their words add up to its target, entropy balancing takes the one that stays
-closest to the start. Its rates are an exponential tilt, here bounded by the largest
-number of copies: ``rate = cap * e^x / (cap - 1 + e^x)``. The multiplier ``x`` of each
-source is the minimum of a convex dual, found by Newton steps for all sources at once.
-Rates are then rounded to whole copies.
+closest to the start. Its rates are an exponential tilt by document size, here bounded by the
+largest number of copies: ``rate = cap * e^x / (cap - 1 + e^x)``, where ``x`` is the source's multiplier
+times the document's size. The multipliers are the minimum of a convex dual. Each Newton step sums
+its gradient and curvature over all documents. Rates are then rounded to whole copies.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tripwise.llm.text_columns import WORD
 
-NEWTON_STEPS = 40
+MOST_STEPS = 200
+PRECISION = 1e-6  # of a source's size
+EXACT = "decimal(28,15)"  # sums of these don't depend on the order of rows, so reruns agree
 DOCUMENTS_A_CHUNK = 500
 
 
@@ -43,28 +45,51 @@ def weighted_targets(sizes: DataFrame, cap: int = 3) -> DataFrame:
         F.col("share") * F.col("weight")).cast("double").alias("target"))
 
 
-def balanced_rate(size: Column, target: Column, cap: int = 3) -> Column:
-    """The rate at which a source's words are taken so that they add up to the target.
+def tilted_rate(multiplier: Column, size: Column, cap: int) -> Column:
+    """How often a document is taken; 1 at a multiplier of 0, and ``cap`` for one without limit (null)."""
+    tilt = F.exp(-multiplier * size)
+    return F.coalesce(cap / (1 + (cap - 1) * tilt), F.lit(float(cap)))
 
-    The dual of a source is ``size * cap * log((cap - 1 + e^x) / cap) - target * x``. Steps are
-    limited to 2, which keeps Newton's method on course far from the minimum. A target of
-    ``cap`` times the size has no finite multiplier and gives ``cap`` itself.
-    """
-    share = target / F.nullif(size, F.lit(0))
-
-    def rate(x: Column) -> Column:
-        return cap * F.exp(x) / (cap - 1 + F.exp(x))
 
-    def step(x: Column, _: Column) -> Column:
-        newton = (rate(x) - share) / (rate(x) * (1 - rate(x) / cap))
-        return x - F.greatest(F.lit(-2.0), F.least(F.lit(2.0), newton))
+def balanced_multipliers(sized: DataFrame, sources: DataFrame, cap: int = 3) -> DataFrame:
+    """Add ``multiplier`` to the ``sources``, so that the tilted rates of their documents meet the targets.
 
-    solved = rate(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step))
-    return F.when(share >= cap, F.lit(float(cap))).when(share > 0, solved).otherwise(F.lit(0.0))
+    Documents of one source and size have the same rate and are counted once for all steps. A step
+    that leaves the range known to hold the minimum gives way to the middle of that range. A target of
+    ``cap`` times the size has no finite multiplier and gets null, as do sources without words.
+    """
+    open_ = F.col("target") < cap * F.col("source_size")
+    counts = (sized.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("docs")).checkpoint())
+    # Measured in mean sizes, multipliers are near 1. Beyond the first range every document is at its limit.
+    state = sources.where(open_).select(
+        "source", "source_size", (F.col("target") / F.col("source_size")).alias("share"),
+        (F.col("source_size") / F.col("source_docs")).alias("mean"), F.lit(0.0).alias("x"),
+        (F.col("source_size") * -50.0).alias("low"), (F.col("source_size") * 50.0).alias("high"), F.lit(1.0).alias("error"))
+    for _ in range(MOST_STEPS):
+        part = F.col("size") * F.col("docs") / F.col("source_size")
+        rate = tilted_rate(F.col("x") / F.col("mean"), F.col("size"), cap)
+        slope = part * F.col("size") / F.col("mean") * rate * (1 - rate / cap)
+        sums = counts.alias("c").join(state.alias("s"), F.col("c.source").eqNullSafe(F.col("s.source"))).groupBy(
+            F.col("s.source").alias("source"), *[c for c in state.columns if c not in ("source", "error")]).agg(
+            (F.sum((part * rate).cast(EXACT)).cast("double") - F.col("share")).alias("error"),
+            F.sum(slope.cast(EXACT)).cast("double").alias("slope"))
+        low = F.when(F.col("error") < 0, F.col("x")).otherwise(F.col("low"))
+        high = F.when(F.col("error") > 0, F.col("x")).otherwise(F.col("high"))
+        reach = 1 + F.abs("x")
+        newton = F.col("x") - F.greatest(-reach, F.least(reach, F.coalesce(
+            F.col("error") / F.nullif("slope", F.lit(0.0)), F.signum("error") * reach)))
+        step = F.when(F.abs("error") <= PRECISION, F.col("x")).when(
+            (newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        state = sums.select("source", "source_size", "share", "mean", step.alias("x"), low.alias("low"),
+                            high.alias("high"), "error").checkpoint()
+        if not state.where(F.abs("error") > PRECISION).head(1):
+            break
+    found = state.select(F.col("source").alias("solved"), (F.col("x") / F.col("mean")).alias("multiplier"))
+    return sources.join(found, F.col("source").eqNullSafe(F.col("solved")), "left").drop("solved")
 
 
 def whole_copies(docs: DataFrame, cap: int = 3) -> DataFrame:
-    """Round the rate of each source to whole ``copies`` of its documents.
+    """Round the ``rate`` of each document to whole ``copies``.
 
     The documents of a source are dealt by hash into chunks of about ``DOCUMENTS_A_CHUNK``, so
     that no task needs a whole source. Within a chunk, from the largest document to the
@@ -72,13 +97,13 @@ def whole_copies(docs: DataFrame, cap: int = 3) -> DataFrame:
     """
     chunk = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("source_docs") / DOCUMENTS_A_CHUNK))
     chunks = docs.groupBy("source", chunk.alias("chunk")).agg(
-        *[F.first(c).alias(c) for c in ("source_size", "target", "rate")],
-        F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("docs"))
+        *[F.first(c).alias(c) for c in ("source_size", "target")],
+        F.sort_array(F.collect_list(F.struct("size", "doc_id", "rate")), asc=False).alias("docs"))
 
     def take(state: Column, doc: Column) -> Column:
-        due = F.col("rate") * doc["size"] + state["carry"]
+        due = doc["rate"] * doc["size"] + state["carry"]
         copies = F.greatest(F.lit(0.0), F.least(F.lit(float(cap)), F.round(
-            F.coalesce(due / F.nullif(doc["size"], F.lit(0)), F.col("rate")))))
+            F.coalesce(due / F.nullif(doc["size"], F.lit(0)), doc["rate"]))))
         return F.struct((due - copies * doc["size"]).alias("carry"),
                         F.concat(state["copies"], F.array(copies.cast("long"))).alias("copies"))
 
@@ -98,11 +123,12 @@ def mix_sources(docs: DataFrame, cap: int = 3) -> DataFrame:
     sized = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
                         .cast("long").alias("size")).checkpoint()
     sources = weighted_targets(sized.groupBy(F.col("source")).agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("source_docs")), cap)
-    sources = sources.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"), cap))
+        F.sum("size").alias("source_size"), F.count("*").alias("source_docs")), cap).checkpoint()
+    sources = balanced_multipliers(sized, sources, cap)
     rated = sized.alias("d").join(
         sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        "d.*", "s.source_size", "s.source_docs", "s.target", "s.rate")
+        "d.*", "s.source_size", "s.source_docs", "s.target",
+        tilted_rate(F.col("s.multiplier"), F.col("d.size"), cap).alias("rate"))
     return whole_copies(rated, cap).withColumn("taken", F.col("size") * F.col("copies"))
 
 
@@ -110,9 +136,10 @@ def take_mix(docs: DataFrame, cap: int = 3) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it.
 
     Rows with the same ``doc_id`` share their copies equally. Rows without one stay as they are.
+    Other columns may have any name.
     """
-    mix = (mix_sources(docs.where("doc_id IS NOT NULL"), cap).groupBy(F.col("doc_id").alias("mixed_id"))
-           .agg(F.round(F.avg("copies")).cast("int").alias("mixed_copies")))
-    taken = docs.join(mix, F.col("doc_id") == F.col("mixed_id"), "left").select(
-        *docs.columns, F.explode(F.array_repeat(F.lit(0), F.coalesce("mixed_copies", F.lit(1)))).alias("mixed_copy"))
-    return taken.select(*docs.columns)
+    mix = (mix_sources(docs.where("doc_id IS NOT NULL"), cap).groupBy("doc_id")
+           .agg(F.round(F.avg("copies")).cast("int").alias("copies")))
+    taken = docs.select(F.struct("*").alias("doc")).join(mix, F.col("doc.doc_id") == F.col("doc_id"), "left").select(
+        "doc", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))))
+    return taken.select("doc.*")
