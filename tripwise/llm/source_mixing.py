@@ -15,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripwise.llm.text_columns import WORD
+from tripwise.session import new_work_dir
 
 MOST_STEPS = 200
 PRECISION = 1e-6  # of a source's size
@@ -124,7 +125,10 @@ def mix_sources(docs: DataFrame, cap: int = 3) -> DataFrame:
                         .cast("long").alias("size")).checkpoint()
     sources = weighted_targets(sized.groupBy(F.col("source")).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_docs")), cap).checkpoint()
-    sources = balanced_multipliers(sized, sources, cap)
+    # Spark knows the size of a written table, so it is only sent to all tasks if it is small, and no source is one task.
+    path = new_work_dir(docs.sparkSession, "source-rates")
+    balanced_multipliers(sized, sources, cap).write.parquet(path)
+    sources = docs.sparkSession.read.parquet(path)
     rated = sized.alias("d").join(
         sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).select(
         "d.*", "s.source_size", "s.source_docs", "s.target",
