@@ -41,6 +41,12 @@ def test_noise_goes_and_clean_text_stays(spark):
     assert {r.doc_id for r in out.where("NOT kept").collect()} == {99}
 
 
+def test_every_trusted_document_counts(spark):
+    """If all documents are trusted, both multinomials are the same, however many there are."""
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "concat('tale ', id) AS text")
+    assert set(quality_rules.fit_ratio_model(docs, docs.select("doc_id")).log_ratios) == {0.0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = quality_rules.fit_ratio_model(docs, docs.select("doc_id"))
