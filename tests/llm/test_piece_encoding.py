@@ -43,3 +43,13 @@ def test_alike_packs_keep_their_own_words(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert piece_encoding.encode_texts(docs, MODEL).count() == 0
+
+
+def test_decoding_needs_no_python_worker(spark):
+    """Characters spread over byte pieces are joined, and a byte that is none becomes the replacement character."""
+    vocabulary = piece_encoding.load_vocabulary(MODEL)
+    space, first = vocabulary.pieces.index("▁"), vocabulary.first_byte
+    rows = [([space, *(first + b for b in "é😀".encode())],), ([space, first + 0xC3, space],), ([],)]
+    out = piece_encoding.decode_texts(spark.createDataFrame(rows, "ids array<int>"), MODEL)
+    assert [r.text for r in out.collect()] == ["é😀", "� ", ""]
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
