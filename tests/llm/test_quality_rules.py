@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
+
 from tripwise.llm import quality_rules
 
 CLEAN = " ".join(f"the river town number {i} has a mill and a bridge" for i in range(12))
@@ -47,6 +49,38 @@ def test_every_trusted_document_counts(spark):
     assert set(quality_rules.fit_ratio_model(docs, docs.select("doc_id")).log_ratios) == {0.0}
 
 
+def test_many_trusted_ids_leave_texts_in_place(spark, monkeypatch):
+    """With more ids than Spark broadcasts, no text is shuffled, and the trusted texts are still exact."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'even tale', 'odd') AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        ratios = quality_rules.fit_ratio_model(docs, docs.where("doc_id % 2 = 0").select("doc_id")).log_ratios
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans and not re.search(r"Exchange *\n(Input|Output) \[\d+\]: \[.*text#", "".join(plans))
+    # The trusted texts hold none of the odd word and its last pair, the corpus 10,000 of each.
+    assert sum(r < -5 for r in ratios) == 2
+
+
+def test_ids_that_share_bits_are_told_apart(spark, monkeypatch):
+    """With room for few bits every document passes the bitmaps; only trusted ones may count."""
+    monkeypatch.setattr(quality_rules, "BITMAPS", 1)
+    monkeypatch.setattr(quality_rules, "BITS", 8)
+    docs = spark.createDataFrame([(i, f"tale {i}") for i in [*range(100), 7, None]], "doc_id int, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 100, 7), 0, None, 500]], "doc_id long")
+    assert sorted(r.text for r in quality_rules.texts_of(docs, ids).collect()) == sorted(
+        f"tale {i}" for i in [*range(0, 100, 7), 7])
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = quality_rules.fit_ratio_model(docs, docs.select("doc_id"))
