@@ -45,6 +45,24 @@ def test_empty_table(spark):
     assert piece_encoding.encode_texts(docs, MODEL).count() == 0
 
 
+def test_each_edge_is_checked_against_one_neighbour():
+    """So the search for the best path grows with the length of a word, also where it has no break."""
+    vocabulary = piece_encoding.load_vocabulary(MODEL)
+    ids = {p: i for i, p in enumerate(vocabulary.pieces) if p in vocabulary.ranks}
+    merges = piece_encoding.Merges(vocabulary, {i: piece_encoding.merge_history(p, vocabulary.ranks) for p, i in ids.items()})
+    draw, asked = random.Random(3), []
+    word = "".join(draw.choice("abehinorst") for _ in range(3000))
+    edges = [(end, start, ids[("▁" + word)[start:end]]) for end in range(1, len(word) + 2)
+             for start in range(max(0, end - vocabulary.longest), end) if ("▁" + word)[start:end] in ids]
+
+    def crossed(before: int, after: int) -> bool:
+        asked.append((before, after))
+        return merges.crossed(before, after)
+
+    assert piece_encoding.best_path(edges, crossed) == SentencePieceProcessor(model_file=MODEL).encode(word)
+    assert len(asked) < len(edges)
+
+
 def test_decoding_needs_no_python_worker(spark):
     """Characters spread over byte pieces are joined, and a byte that is none becomes the replacement character."""
     vocabulary = piece_encoding.load_vocabulary(MODEL)
