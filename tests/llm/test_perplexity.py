@@ -51,6 +51,23 @@ def test_joined_weights_follow_the_definition(spark):
         assert bits == [pytest.approx(-np.mean([np.log2(chance(g)) for g in trigrams(texts[row.doc_id])]), rel=1e-5)]
 
 
+def test_ngrams_travel_in_blocks(spark):
+    """A row holds the n-grams of many texts in one part, and no n-gram is lost."""
+    texts = [f"the mill {i} of the town {i % 7} and the river" for i in range(300)]
+    docs = spark.createDataFrame([("x", t) for t in texts], "lang string, text string").coalesce(1)
+    rows = px.text_ngrams(docs, 5).collect()
+    assert sorted(r.part for r in rows) == [0, 1, 2, 3, 4]
+    pairs = set()
+    for row in rows:
+        grams = np.frombuffer(row.grams, np.int64)
+        assert set(grams % 5) == {row.part}
+        pairs |= set(zip(np.frombuffer(row.keys, np.int64).tolist(), grams.tolist()))
+    words = [["<", *px.WORD.findall(t), ">"] for t in texts]
+    # The start mark, also doubled, is a context before the first word.
+    assert len(pairs) == sum(len({*w}) + len({("<", "<"), *zip(w, w[1:])}) + len({*trigrams(t)})
+                             for w, t in zip(words, texts))
+
+
 def test_order_and_other_scripts_matter(spark):
     """Shuffled words and unknown words of a non-Latin script are less likely than known text."""
     known = "мельница у реки была построена в год большого наводнения"
